@@ -68,16 +68,16 @@ def canon(value):
         if math.isnan(value):
             return ("nan",)
         return ("n", decimal.Decimal(repr(round(value, 9))).normalize())
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     if isinstance(value, dict):
-        return tuple(sorted((k, canon(v)) for k, v in value.items()))
+        return tuple((k, canon(v)) for k, v in value.items())
     if isinstance(value, dt.datetime):
         return ("t", value.replace(tzinfo=None).isoformat())
     if isinstance(value, dt.date):
         return ("d", value.isoformat())
-    if hasattr(value, "asDict"):
-        return tuple(canon(v) for v in value)
     return value
 
 
@@ -92,6 +92,6 @@ def assert_same_rows(got: tuple[list[str], list[tuple]], want: tuple[list[str],
     assert gcols == wcols, f"columns {gcols} != {wcols}"
     g = Counter(tuple(canon(v) for v in r) for r in grows)
     w = Counter(tuple(canon(v) for v in r) for r in wrows)
-    missing = list((w - g).elements())[:5]
-    extra = list((g - w).elements())[:5]
+    missing = str(list((w - g).elements())[:3])[:1500]
+    extra = str(list((g - w).elements())[:3])[:1500]
     assert g == w, f"{len(grows)} vs {len(wrows)} rows; missing {missing}; extra {extra}"
