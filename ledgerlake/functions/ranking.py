@@ -94,3 +94,10 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def id_buckets(key: str | Column, descending: bool = False) -> list[Column]:
+    """Ascending bucket keys that agree with sorting on an integer ``key``."""
+    key = F.col(key) if isinstance(key, str) else key
+    block = F.coalesce(F.floor(key / F.lit(ID_BUCKET)).cast("bigint"), F.lit(0))
+    return [(-block if descending else block).alias("_pb0")]
