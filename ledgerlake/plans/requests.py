@@ -95,3 +95,17 @@ def expense_decisions(spark: SparkSession, root: str) -> DataFrame:
 def approval_decisions(spark: SparkSession, root: str) -> DataFrame:
     erp = Tables(spark, root)
     return ops.approval_decisions(erp.api_requests, erp.invoices, erp.quotations, erp.internal_expenses)
+
+
+def invoice_intake(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerlake.operators import intake
+
+    erp = Tables(spark, root)
+    return intake.invoice_intake(erp.api_requests, erp.invoices, erp.client_accounts, erp.erp_users)
+
+
+def quotation_intake(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerlake.operators import intake
+
+    erp = Tables(spark, root)
+    return intake.quotation_intake(erp.api_requests, erp.quotations, erp.invoices, erp.client_accounts, erp.erp_users)
