@@ -109,3 +109,48 @@ def quotation_intake(spark: SparkSession, root: str) -> DataFrame:
 
     erp = Tables(spark, root)
     return intake.quotation_intake(erp.api_requests, erp.quotations, erp.invoices, erp.client_accounts, erp.erp_users)
+
+
+def notification_feed(spark: SparkSession, root: str) -> DataFrame:
+    from ledgerlake.operators import derived, identity, intake, payments
+
+    erp = Tables(spark, root)
+    return derived.notification_feed(
+        intake.invoice_intake(erp.api_requests, erp.invoices, erp.client_accounts, erp.erp_users),
+        payments.payment_posting(erp.api_requests, erp.invoices),
+        ops.credit_limit_decisions(erp.api_requests, erp.client_accounts),
+        erp.invoices,
+        identity.match_client_accounts(erp.client_accounts, erp.erp_users),
+    )
+
+
+def audit_trail_build(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from ledgerlake.functions.columns import json_text, try_long
+    from ledgerlake.operators import derived, intake
+    from ledgerlake.sources.requests import requests_for
+
+    erp = Tables(spark, root)
+    raw = requests_for(erp.api_requests, "PATCH", "/api/invoices/:id/status").select(
+        "seq", try_long(F.col("target_id")).alias("invoice_id"), json_text("body", "status").alias("status")
+    ).join(erp.invoices.select(F.col("id").alias("invoice_id")), "invoice_id").where(
+        F.col("status").isNotNull() & (F.col("status") != "")
+    )
+    return derived.audit_trail_build(
+        ops.approval_decisions(erp.api_requests, erp.invoices, erp.quotations, erp.internal_expenses),
+        erp.invoices,
+        raw,
+        intake.invoice_intake(erp.api_requests, erp.invoices, erp.client_accounts, erp.erp_users),
+    )
+
+
+def party_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the soft-deleted users and client accounts; returns what changed per column."""
+    from ledgerlake.operators import derived
+
+    erp = Tables(spark, root)
+    names = ["invoices", "projects", "quotations", "boqs", "leads", "client_accounts", "proposals", "erp_users"]
+    tables = {n: getattr(erp, n) for n in names}
+    _, summary = derived.purge_parties(tables, derived.soft_deleted(erp.erp_users), derived.soft_deleted(erp.client_accounts))
+    return summary
