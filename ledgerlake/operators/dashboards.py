@@ -294,3 +294,51 @@ def lead_monthly_trend(leads: DataFrame, division: str | None = None) -> DataFra
         F.count(F.lit(1)).alias("lead_count")
     )
     return months.orderBy(F.col("month").desc()).limit(6).orderBy("month")
+
+
+def client_dashboard(
+    users: DataFrame,
+    projects: DataFrame,
+    boqs: DataFrame,
+    quotations: DataFrame,
+    invoices: DataFrame,
+    accounts: DataFrame,
+    as_of=DEFAULT_AS_OF,
+) -> DataFrame:
+    """Per CLIENT user: projects, BOQs, quotations, open balance and licences due within 30 days.
+
+    Each source is reduced to one row per client id before the joins, so a
+    client owning a tenth of all documents is one row on each side.
+    """
+    status = F.lower(F.trim("status"))
+    prj = projects.groupBy(F.col("client_id").alias("cid")).agg(
+        F.count(F.lit(1)).alias("total_projects"),
+        count_where(~status.isin("cancelled", "completed")).alias("active_projects"),
+    )
+    bq = boqs.groupBy(F.col("client_id").alias("cid")).agg(F.count(F.lit(1)).alias("boq_count"))
+    qt = quotations.groupBy(F.col("client_id").alias("cid")).agg(F.count(F.lit(1)).alias("quotation_count"))
+    owed = invoices.where(status != "paid").groupBy(F.col("client_id").alias("cid")).agg(
+        money_sum("balance_amount").alias("open_balance")
+    )
+    horizon = F.date_add(F.lit(as_date(as_of)), 30)
+    lic = accounts.where(F.col("email").isNotNull()).select("email", F.explode("licenses").alias("l")).where(
+        F.col("l.expiry_date") <= horizon
+    ).groupBy(F.col("email").alias("lic_email")).agg(F.count(F.lit(1)).alias("expiring_licenses"))
+    base = users.where(F.col("role") == "CLIENT").select(F.col("id").alias("user_id"), "email")
+    out = (
+        base.join(prj, F.col("user_id") == prj["cid"], "left").drop("cid")
+        .join(bq, F.col("user_id") == bq["cid"], "left").drop("cid")
+        .join(qt, F.col("user_id") == qt["cid"], "left").drop("cid")
+        .join(owed, F.col("user_id") == owed["cid"], "left").drop("cid")
+        .join(lic, F.col("email") == F.col("lic_email"), "left")
+    )
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "user_id",
+        F.coalesce("total_projects", zero).alias("total_projects"),
+        F.coalesce("active_projects", zero).alias("active_projects"),
+        F.coalesce("boq_count", zero).alias("boq_count"),
+        F.coalesce("quotation_count", zero).alias("quotation_count"),
+        F.coalesce("open_balance", F.lit(0).cast(MONEY_SUM)).alias("open_balance"),
+        F.coalesce("expiring_licenses", zero).alias("expiring_licenses"),
+    )

@@ -197,3 +197,25 @@ SELECT month, lead_count FROM (
   SELECT CAST(date_trunc('month', created_at) AS DATE) AS month, CAST(COUNT(*) AS BIGINT) AS lead_count
   FROM leads WHERE created_at IS NOT NULL GROUP BY 1 ORDER BY 1 DESC LIMIT 6)
 """
+
+
+def client_dashboard(spark: SparkSession, root: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    erp = Tables(spark, root)
+    return ops.client_dashboard(
+        erp.erp_users, erp.projects, erp.boqs, erp.quotations, erp.invoices, erp.client_accounts, as_of
+    )
+
+
+CLIENT_DASHBOARD_SQL = """
+SELECT u.id AS user_id,
+       CAST((SELECT COUNT(*) FROM projects p WHERE p.client_id = u.id) AS BIGINT) AS total_projects,
+       CAST((SELECT COUNT(*) FROM projects p WHERE p.client_id = u.id
+             AND lower(trim(p.status)) NOT IN ('cancelled', 'completed')) AS BIGINT) AS active_projects,
+       CAST((SELECT COUNT(*) FROM boqs b WHERE b.client_id = u.id) AS BIGINT) AS boq_count,
+       CAST((SELECT COUNT(*) FROM quotations q WHERE q.client_id = u.id) AS BIGINT) AS quotation_count,
+       CAST(COALESCE((SELECT SUM(i.balance_amount) FROM invoices i
+                      WHERE i.client_id = u.id AND lower(trim(i.status)) <> 'paid'), 0) AS DECIMAL(25,2)) AS open_balance,
+       CAST((SELECT COUNT(*) FROM client_accounts c, UNNEST(c.licenses) AS t(l)
+             WHERE c.email = u.email AND l.expiry_date <= DATE '2026-10-31') AS BIGINT) AS expiring_licenses
+FROM erp_users u WHERE u.role = 'CLIENT'
+"""
