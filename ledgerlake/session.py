@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import tempfile
-
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall-clock dates, adaptive execution for
 # skewed keys and small partitions, and no web UI.
@@ -31,17 +29,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``.
+    """The folder shared by all executors that ``spark.checkpoint.dir`` names.
 
-    On a cluster this setting names shared storage and is always read from
-    the session.  Only a local session without it gets a fresh private
-    folder, so that tests can cut lineage too.
+    A session without the setting gets a folder below its warehouse, which
+    every executor can reach as well.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError("spark.checkpoint.dir must name shared storage on a cluster")
-        configured = tempfile.mkdtemp(prefix="ledgerlake-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    spark.sparkContext.setCheckpointDir(configured)
+        configured = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(configured)
     return configured
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept on shared storage, so that a lost executor costs no recomputation."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
