@@ -94,8 +94,9 @@ def as_datetime(value: dt.datetime | dt.date | str) -> dt.datetime:
 
 
 def wildcard_contains(c: str | Column, term: str) -> Column:
-    """Case-blind ``contains`` where ``%`` and ``_`` in the term stay wildcards."""
-    return col(c).cast("string").ilike(f"%{term}%")
+    """Case-blind ``contains`` where ``%`` and ``_`` in the term stay wildcards, and nothing else is special."""
+    literal = term.replace("\\", "\\\\")
+    return col(c).cast("string").ilike(f"%{literal}%")
 
 
 def expiry_status(days_left: Column) -> Column:

@@ -56,4 +56,6 @@ def export_invoices_csv(invoices: DataFrame, path: str) -> None:
 
 def read_invoice_csv(spark, path: str, schema) -> DataFrame:
     """Read an exported invoice CSV folder back with the header columns' declared types."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    # A bare empty field is read as this text and then as NULL, so that a quoted one stays an empty text.
+    options = CSV_OPTIONS | {"nullValue": "\x00", "emptyValue": "", "multiLine": "true"}
+    return spark.read.schema(schema).options(**options).csv(path)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.columns import MONEY, MONEY_SUM, first_present, is_false, wildcard_contains
-from ledgerlake.functions.ranking import add_position, newest_first, order_buckets
+from ledgerlake.functions.ranking import ID_BUCKET, add_position, newest_first, order_buckets
 from ledgerlake.functions.scope import ADMIN, SUPER_ADMIN, Principal, division_caseless, division_exact, row_scope
 
 
@@ -141,7 +141,9 @@ def payment_register(
         "created_at",
     )
     order = [F.col("payment_date").desc_nulls_first(), F.col("created_at").desc_nulls_first(), F.col("id").desc()]
-    return add_position(out, order, order_buckets("payment_date", True, True))
+    # Payments without a date follow each other by day of creation.
+    created = F.coalesce(F.unix_date(F.to_date("created_at")).cast("bigint"), F.lit(1 << 24)) * ID_BUCKET
+    return add_position(out, order, order_buckets("payment_date", True, True, created, True))
 
 
 def project_register(
@@ -367,7 +369,7 @@ def client_directory(
 def invoice_detail(invoices: DataFrame, payments: DataFrame, users: DataFrame, principal: Principal = ADMIN) -> DataFrame:
     """Each visible invoice with its client user's name, its lines and all its payments."""
     inv = invoices.where(row_scope(principal))
-    pay = payments.groupBy("invoice_id").agg(
+    pay = payments.where(F.col("invoice_id").isNotNull()).groupBy("invoice_id").agg(
         F.collect_list(
             F.struct("id", "payment_date", "amount", "payment_method", "is_deleted")
         ).alias("pays")

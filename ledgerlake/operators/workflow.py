@@ -67,7 +67,9 @@ def approval_queue(
                                F.lit("ALL").alias("division_id"), "created_at"))
     )
     order = [F.col("created_at").desc_nulls_last(), F.col("type").asc(), F.col("id").asc()]
-    return add_position(rows, order, order_buckets("created_at", True, False))
+    # Rows without a time follow each other by type and id.
+    kind = F.when(F.col("type") == "EXPENSE", 0).when(F.col("type") == "INVOICE", 1).otherwise(2).cast("bigint")
+    return add_position(rows, order, order_buckets("created_at", True, False, kind * (1 << 40) + F.col("id"), False))
 
 
 def _json_entries(text: Column) -> Column:
@@ -227,7 +229,7 @@ def cascade_deletes(
     hit = reqs.join(rows, (reqs["entity"] == rows["entity"]) & (F.col("tid") == F.col("row_id")), "left").select(
         "seq", reqs["entity"], "tid", "row_id", "children", "pays"
     )
-    first = F.row_number().over(Window.partitionBy("entity", "tid").orderBy("seq"))
+    first = F.row_number().over(Window.partitionBy("entity", F.coalesce("tid", -F.col("seq"))).orderBy("seq"))
     hit = hit.withColumn("_n", first)
     accepted = F.col("row_id").isNotNull() & (F.col("_n") == 1)
     return hit.select(

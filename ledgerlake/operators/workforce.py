@@ -25,11 +25,17 @@ from ledgerlake.functions.scope import division_caseless
 
 # Company shown on a staffing contract when neither the client user nor the
 # employee names one.
-DEFAULT_COMPANY = "Design Elements"
+DEFAULT_COMPANY = "In-house"
 
 DOCUMENT_SCHEMA = "array<struct<type:string,number:string,expiryDate:string,fileUrl:string>>"
 
 
+def _document_entries() -> Column:
+    """The entries of the ``documents`` JSON; none unless it is an array."""
+    entries = F.when(F.trim("documents").startswith("["), F.from_json("documents", DOCUMENT_SCHEMA))
+    return F.coalesce(entries, F.array().cast(DOCUMENT_SCHEMA))
+
+
 def eligible_users(users: DataFrame) -> DataFrame:
     """Users who count as staff: not deleted and not SUPER_ADMIN (NULL role excluded)."""
     return users.where(is_false("is_deleted") & (F.col("role") != "SUPER_ADMIN"))
@@ -190,7 +196,7 @@ def employee_documents(
         F.array(F.struct(F.lit("Passport").alias("name"), F.col("passport_number").alias("number"),
                          F.col("passport_expiry").alias("expiry_date"), F.lit(None).cast("string").alias("document_url"))),
     ).otherwise(F.array().cast(f"array<{doc}>"))
-    parsed = F.coalesce(F.from_json("documents", DOCUMENT_SCHEMA), F.array().cast(DOCUMENT_SCHEMA))
+    parsed = _document_entries()
     extra = F.transform(
         F.filter(
             parsed,
@@ -219,10 +225,10 @@ def employee_documents(
 
 def promote_identity_documents(employees: DataFrame) -> DataFrame:
     """Flat QID and passport columns corrected from the first matching JSON entries."""
-    parsed = F.from_json("documents", DOCUMENT_SCHEMA)
+    parsed = _document_entries()
 
     def first_of(kind: str) -> Column:
-        return F.get(F.filter(F.coalesce(parsed, F.array().cast(DOCUMENT_SCHEMA)), lambda d: d["type"] == kind), 0)
+        return F.get(F.filter(parsed, lambda d: d["type"] == kind), 0)
 
     qid, pas = first_of("QID"), first_of("Passport")
 

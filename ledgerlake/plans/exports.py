@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import documents
+from ledgerlake.session import checkpoint_dir
 from ledgerlake.sources.tables import Tables
 
 
 def invoice_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """The invoice rows the CSV export holds; see ``documents.export_invoices_csv`` for the write."""
-    return documents.invoice_export_rows(Tables(spark, root).invoices)
+    """Write all invoice headers to a new CSV folder below the shared checkpoint folder, and return what it holds."""
+    invoices = Tables(spark, root).invoices
+    folder = f"{checkpoint_dir(spark).rstrip('/')}/invoice-export-{uuid.uuid4().hex}"
+    documents.export_invoices_csv(invoices, folder)
+    return documents.invoice_export_rows(documents.read_invoice_csv(spark, folder, invoices.drop("items").schema))
 
 
 INVOICE_CSV_EXPORT_SQL = """

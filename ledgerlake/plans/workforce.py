@@ -31,7 +31,7 @@ best AS (SELECT * FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY company_key
                                    ORDER BY created_at DESC NULLS FIRST, id DESC) AS rn FROM k) WHERE rn = 1)
 SELECT 'EMP-' || CAST(e.id AS VARCHAR) AS contract_id, e.id AS employee_id, e.name AS employee_name,
        COALESCE(b.name, 'N/A') AS client_name,
-       COALESCE(NULLIF(b.company_name, ''), NULLIF(e.company, ''), 'Design Elements') AS company_name,
+       COALESCE(NULLIF(b.company_name, ''), NULLIF(e.company, ''), 'In-house') AS company_name,
        COALESCE(NULLIF(e.role, ''), 'Staff') AS role, COALESCE(NULLIF(e.division, ''), 'N/A') AS sector,
        CASE WHEN e.status = 'Active' THEN 'Active' ELSE 'Inactive' END AS status, e.joined_date AS start_date
 FROM employees e LEFT JOIN best b ON b.company_key = lower(e.company)

@@ -149,3 +149,109 @@ def payment_amendment(root: str) -> dict:
         amounts[pid] = amount
         out[r["seq"]] = (True, cur)
     return out
+
+
+def _whole_number(value) -> int | None:
+    try:
+        number = Decimal(str(value).strip())
+        return int(number) if number == int(number) else None
+    except (InvalidOperation, ValueError, OverflowError):
+        return None
+
+
+def _money(value) -> Decimal | None:
+    try:
+        return Decimal(str(value).strip()).quantize(CENT, ROUND_HALF_UP)
+    except (InvalidOperation, ValueError):
+        return None
+
+
+def credit_payment_posting(root: str) -> dict[int, tuple]:
+    """seq -> (accepted, reason, paid_after, status_after, approval_after)."""
+    invoices = {r["id"]: r for r in load(root, "invoices")}
+    limits = {r["id"]: r["credit_limit"] for r in load(root, "client_accounts") if r["credit_limit"] is not None}
+    paid = {i: r["amount_paid"] or Decimal(0) for i, r in invoices.items()}
+    balance = {i: r["balance_amount"] or Decimal(0) for i, r in invoices.items()}
+    owed: dict = {}
+    for i, r in invoices.items():
+        if r["client_id"] is not None:
+            owed[r["client_id"]] = owed.get(r["client_id"], 0) + balance[i]
+    out = {}
+    for r in requests(root, "POST", "/api/v1/credit-control/payments"):
+        b = body(r)
+        i, amount = _whole_number(b.get("invoiceId")), _money(b.get("amount"))
+        invoice = invoices.get(i)
+        reason = None
+        if invoice is None:
+            reason = "invoice_not_found"
+        elif invoice["division"] is None or invoice["division"] != r["user_division"]:
+            reason = "division_mismatch"
+        elif amount is None or amount <= 0:
+            reason = "invalid_amount"
+        elif (invoice["total_amount"] or 0) - paid[i] - amount < -CENT:
+            reason = "overpayment"
+        if reason:
+            out[r["seq"]] = (False, reason, None, None, None)
+            continue
+        paid[i] += amount
+        left = (invoice["total_amount"] or 0) - paid[i]
+        client = invoice["client_id"]
+        if client is not None:
+            owed[client] += left - balance[i]
+        balance[i] = left
+        over = client in limits and owed[client] > limits[client]
+        out[r["seq"]] = (True, None, paid[i], "PAID" if left <= CENT else "PARTIAL", "pending" if over else "approved")
+    return out
+
+
+def quotation_statuses(root: str) -> dict[int, tuple]:
+    """seq -> (accepted, status_after) of quotation creates and updates."""
+    quotations = {r["id"]: r for r in load(root, "quotations")}
+    status = {i: r["status"] for i, r in quotations.items()}
+    total = {i: r["total_amount"] for i, r in quotations.items()}
+    clients = {r["id"] for r in load(root, "erp_users") if r["role"] == "CLIENT"}
+    accounts = sorted(load(root, "client_accounts"), key=lambda r: r["id"])
+    users = {r["id"]: r["user_id"] for r in accounts}
+    by_id = {r["id"]: r["credit_limit"] for r in accounts}
+    by_user: dict = {}
+    for r in accounts:
+        if r["user_id"] is not None:
+            by_user.setdefault(r["user_id"], r["credit_limit"])
+    owed: dict = {}
+    for r in load(root, "invoices"):
+        if r["client_id"] is not None and r["status"] is not None and r["status"] != "PAID":
+            owed[r["client_id"]] = owed.get(r["client_id"], 0) + (r["balance_amount"] or 0)
+
+    def over(x, amount) -> bool:
+        limit = by_user[x] if x in by_user else by_id.get(x)
+        keys = {k for k in (x, users.get(x)) if k is not None}
+        return sum(owed.get(k, 0) for k in keys) + (amount or 0) > (Decimal(10000) if limit is None else limit)
+
+    out = {}
+    log = requests(root, "POST", "/api/quotations") + requests(root, "PUT", "/api/quotations/:id")
+    for r in sorted(log, key=lambda r: r["seq"]):
+        b = body(r)
+        asked = None if b.get("status") is None else str(b["status"]).upper()
+        amount = _money(b.get("total_amount"))
+        if r["method"] == "POST":
+            x = _whole_number(b.get("client_id"))
+            if x is None:
+                out[r["seq"]] = (False, None)
+                continue
+            x = x if x in clients else users.get(x) or x
+            after = asked or "PENDING_APPROVAL"
+            out[r["seq"]] = (True, "PENDING_APPROVAL" if after == "APPROVED" and over(x, amount) else after)
+            continue
+        i = _whole_number(r["target_id"])
+        quotation, client = quotations.get(i), r["role"] == "CLIENT"
+        if quotation is None or client and (asked is None or quotation["client_id"] is None or quotation["client_id"] != r["user_id"]):
+            out[r["seq"]] = (False, None)
+            continue
+        if amount is not None:
+            total[i] = amount
+        after = status[i] if asked is None else asked
+        if after == "APPROVED" and not client and status[i] != "APPROVED" and over(quotation["client_id"], total[i]):
+            after = "PENDING_APPROVAL"
+        status[i] = after
+        out[r["seq"]] = (True, after)
+    return out

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from ledgerlake.plans import money
+from ledgerlake.plans import requests as plans
 from tests import replay
 
 SCALES = ["sf0.001", "odd"]
@@ -36,6 +37,22 @@ def test_payment_amendment_matches_replay(spark, data_root, scale):
     assert got == want
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_credit_payment_posting_matches_replay(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    want = replay.credit_payment_posting(root)
+    cols = ("accepted", "reason", "paid_after", "status_after", "approval_after")
+    got = {r["seq"]: tuple(r[c] for c in cols) for r in money.credit_payment_posting(spark, root).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_quotation_statuses_match_replay(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    got = {r["seq"]: (r["accepted"], r["status_after"]) for r in plans.quotation_intake(spark, root).collect()}
+    assert got == replay.quotation_statuses(root)
+
+
 def test_overpayment_is_refused_but_later_payment_fits(spark):
     """Total 100; payments 60, 50, 40 are accepted, refused, accepted."""
     from ledgerlake.operators.payments import payment_posting
