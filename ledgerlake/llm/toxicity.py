@@ -78,7 +78,7 @@ SUSPECT_PURITY = 0.6
 STEM_EVIDENCE = 16.0
 MOST_STEMS = 1_000
 _FOUND = ["insult", "threat", "denied_insult", "denied_threat", "reported_insult", "reported_threat", "suspect"]
-_STRONGEST_FIRST = ["threat", "insult", "reported_threat", "reported_insult", "denied_threat", "denied_insult", "suspect"]
+_STRONGEST_FIRST = ["insult", "threat", "reported_insult", "reported_threat", "denied_insult", "denied_threat", "suspect"]
 
 
 class Transducer(NamedTuple):
