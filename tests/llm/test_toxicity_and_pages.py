@@ -23,7 +23,7 @@ def test_clause_patterns(text, found):
 
 def test_unknown_insults_are_learned_and_held_out_rows_predicted(spark):
     rng = random.Random(2)
-    say = lambda n: [rng.choice("bcdfghjklmnp") + rng.choice("aeiou") + rng.choice("bdgklmnprst") * 2 for _ in range(n)]
+    say = lambda n: [rng.choice("bcdfghjklmnp") + rng.choice("aeiou") + rng.choice("bdgknprst") * 2 for _ in range(n)]
     rows = []
     for i in range(600):
         words = say(60)
