@@ -22,7 +22,8 @@ MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.6
 # Fewer pages than this prove no rule, however small the share in ``MIN_SUPPORT``.
 MIN_PAGES = 30
-MOST_PARTS = 24
+# Rules are mined from this many parts of a labelled URL, as combinations double with each further part.
+MINED_PARTS = 24
 
 
 class HostRule(NamedTuple):
@@ -60,7 +61,7 @@ def url_parts(host: Column, path: Column, url: Column) -> Column:
     words = F.transform(F.filter(F.split(F.lower(path), r"[^\p{L}\p{N}]+"), lambda w: w.rlike(r"^\p{L}+$")), lambda w: F.concat(F.lit("path="), w))
     query = F.regexp_extract(url, r"(?s)\?([^#]*)", 1)
     names = F.transform(F.filter(F.split(query, "&"), lambda q: F.length(q) > 0), lambda q: F.concat(F.lit("query="), F.substring_index(q, "=", 1)))
-    return F.slice(F.array_distinct(F.concat(F.when(F.length(host) > 0, endings).otherwise(F.array()), F.coalesce(words, F.array()), F.coalesce(names, F.array()))), 1, MOST_PARTS)
+    return F.array_distinct(F.concat(F.when(F.length(host) > 0, endings).otherwise(F.array()), F.coalesce(words, F.array()), F.coalesce(names, F.array())))
 
 
 def _fitting(parts: DataFrame, rules: DataFrame) -> DataFrame:
@@ -76,13 +77,14 @@ def _fitting(parts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, mined_parts: int = MINED_PARTS) -> DataFrame:
     """Rules (rule, parts, confidence) for combinations of parts that mostly unwanted pages have.
 
-    ``labelled`` has ``parts`` and ``unwanted``.  A rule is left out if some of
-    its parts alone make a rule that is at least as sure.
+    ``labelled`` has ``parts`` and ``unwanted``.  The first ``mined_parts`` parts
+    of each URL teach rules; matching uses all of them.  A rule is left out if
+    some of its parts alone make a rule that is at least as sure.
     """
-    baskets = checkpointed(labelled.filter("unwanted IS NOT NULL").select(F.concat("parts", F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")))
+    baskets = checkpointed(labelled.filter("unwanted IS NOT NULL").select(F.concat(F.slice("parts", 1, mined_parts), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")))
     support = min(1.0, max(min_support, MIN_PAGES / max(1, baskets.count())))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = checkpointed(
