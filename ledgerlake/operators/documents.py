@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.functions.columns import DEFAULT_AS_OF, as_date, blank_to_null
+from ledgerlake.functions.numbering import issue_numbers
 from ledgerlake.functions.ranking import add_position, order_buckets
 
 # Invoice header columns shown in the export result, in table order.
@@ -43,6 +45,31 @@ def number_proposals(arrivals: DataFrame) -> DataFrame:
     return numbered.unionByName(undated).select("id", F.col("year").cast("int").alias("year"), "issued_number")
 
 
+def issue_boq_numbers(boqs: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """(id, boq_number) for every BOQ without a number: BOQ-{year}-NNNN, continuing the highest stored one of that year.
+
+    The year is that of created_at, else of ``as_of``; numbers follow
+    created_at (NULLs last), then id.
+    """
+    stored = boqs.select(
+        F.regexp_extract("boq_number", r"^(BOQ-[0-9]+)-([0-9]+)$", 1).alias("prefix"),
+        F.regexp_extract("boq_number", r"^(BOQ-[0-9]+)-([0-9]+)$", 2).try_cast("bigint").alias("n"),
+    )
+    last = stored.where("n IS NOT NULL").groupBy("prefix").agg(F.max("n").alias("last_number"))
+    year = F.coalesce(F.year("created_at"), F.lit(as_date(as_of).year))
+    missing = boqs.where(blank_to_null("boq_number").isNull()).select("id", "created_at", F.concat(F.lit("BOQ-"), year).alias("series"))
+    order = [F.col("created_at").asc_nulls_last(), F.col("id").asc()]
+    return issue_numbers(
+        missing, "series", order, order_buckets("created_at", False, False, "id", False), last, "boq_number", width=4
+    ).select("id", "boq_number")
+
+
+def with_boq_numbers(boqs: DataFrame, issued: DataFrame) -> DataFrame:
+    """``boqs`` with the issued numbers (id, boq_number) filled in; all other values stay."""
+    new = issued.select(F.col("id").alias("_id"), F.col("boq_number").alias("_issued"))
+    return boqs.join(new, F.col("id") == F.col("_id"), "left").withColumn("boq_number", F.coalesce("_issued", "boq_number")).drop("_id", "_issued")
+
+
 def invoice_export_rows(invoices: DataFrame) -> DataFrame:
     """Every invoice header, deleted ones included, as the export lists it."""
     return invoices.select(*EXPORT_COLUMNS)

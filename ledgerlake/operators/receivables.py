@@ -18,10 +18,14 @@ from ledgerlake.functions.columns import (
     as_datetime,
     is_false,
     money_sum,
+    not_true,
     ts_lit,
 )
+from ledgerlake.functions.folds import running_sum
 from ledgerlake.functions.ranking import add_position, order_buckets
 from ledgerlake.functions.scope import ADMIN, Principal, row_scope
+from ledgerlake.operators.identity import resolve_ids
+from ledgerlake.session import checkpointed
 
 # Credit limit assumed for a client without a stored one.
 DEFAULT_CREDIT_LIMIT = 10000
@@ -188,6 +192,61 @@ def client_ledger_lines(payments: DataFrame, invoices: DataFrame, client_id: int
     )
 
 
+def receivables_aging(invoices: DataFrame, users: DataFrame, accounts: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Open balances per client by days overdue; invoices without a client share one row.
+
+    Balances are summed per stored client_id first, so only one row per id is
+    resolved to its user, however many invoices a client has.
+    """
+    late = F.coalesce(F.datediff(F.lit(as_date(as_of)), F.col("due_date")), F.lit(0))
+    spans = {
+        "not_due": late <= 0, "days_1_30": late.between(1, 30), "days_31_60": late.between(31, 60),
+        "days_61_90": late.between(61, 90), "over_90": late > 90,
+    }
+    taken = invoices.where(not_true("is_deleted") & (F.col("balance_amount") != 0))
+    stored = taken.groupBy("client_id").agg(
+        F.count(F.lit(1)).alias("invoice_count"), *[money_sum(F.when(span, F.col("balance_amount"))).alias(name) for name, span in spans.items()],
+        money_sum("balance_amount").alias("total"),
+    )
+    return (
+        resolve_ids(stored, users, accounts)
+        .groupBy(F.col("resolved_user_id").alias("client_id"))
+        .agg(F.sum("invoice_count").alias("invoice_count"), *[money_sum(name).alias(name) for name in [*spans, "total"]])
+    )
+
+
+def client_statements(invoices: DataFrame, payments: DataFrame, users: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every client's invoices and live payments in date order, with the balance after each line.
+
+    Line numbers and balances come from ordered buckets, so one client with a
+    large share of all documents is spread over many tasks.
+    """
+    kept = invoices.where(not_true("is_deleted")).select("id", "client_id", "invoice_date", "total_amount")
+    parties = resolve_ids(kept.select("client_id").where("client_id IS NOT NULL").distinct(), users, accounts)
+    parties = parties.select(F.col("client_id").alias("stored_id"), "resolved_user_id")
+    owned = kept.join(parties, F.col("client_id") == F.col("stored_id"), "left").select(
+        F.col("resolved_user_id").alias("client_id"), F.col("id").alias("invoice_id"), "invoice_date", "total_amount"
+    )
+    billed = owned.select(
+        "client_id", F.col("invoice_date").alias("line_date"), F.lit("INVOICE").alias("kind"), F.col("invoice_id").alias("document_id"),
+        "invoice_id", F.coalesce("total_amount", F.lit(0)).cast(MONEY).alias("amount"),
+    )
+    paid = payments.where(is_false("is_deleted")).select("id", "invoice_id", "payment_date", F.col("amount").alias("paid"))
+    received = paid.join(owned.select("client_id", "invoice_id"), "invoice_id").select(
+        "client_id", F.col("payment_date").alias("line_date"), F.lit("PAYMENT").alias("kind"), F.col("id").alias("document_id"),
+        "invoice_id", (-F.col("paid")).cast(MONEY).alias("amount"),
+    )
+    # Among lines without a date, all invoices stand before all payments.
+    undated = F.col("document_id") + F.when(F.col("kind") == "PAYMENT", F.lit(1 << 50)).otherwise(F.lit(0))
+    order = [F.col("line_date").asc_nulls_first(), F.col("kind"), F.col("document_id")]
+    lines = add_position(
+        billed.unionByName(received), order, order_buckets("line_date", False, True, undated, False), "line_no", partition=["client_id"]
+    )
+    return running_sum(checkpointed(lines), ["client_id"], "line_no", "amount", "balance").select(
+        "client_id", "line_no", "line_date", "kind", "document_id", "invoice_id", "amount", F.col("balance").cast(MONEY_SUM).alias("balance")
+    )
+
+
 def invoice_payment_reconciliation(invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """Invoices whose stored paid amount, balance or status disagree with live payments."""
     live = (
