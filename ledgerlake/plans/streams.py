@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.sources.tables import Tables
@@ -12,17 +10,12 @@ from ledgerlake.streaming import jobs
 
 def stream_activity_log(spark: SparkSession, root: str, delay: str = "7 days") -> DataFrame:
     base = jobs.scratch(spark, "activity")
-    return jobs.run_activity_stream(
-        spark, request_log_glob(root), os.path.join(base, "sink"), os.path.join(base, "checkpoint"), delay
-    )
+    return jobs.run_activity_stream(spark, request_log_glob(root), f"{base}/sink", f"{base}/checkpoint", delay)
 
 
-def stream_invoice_balances(spark: SparkSession, root: str, delay: str = "7 days") -> DataFrame:
+def stream_invoice_balances(spark: SparkSession, root: str) -> DataFrame:
     base = jobs.scratch(spark, "balances")
-    return jobs.run_invoice_balance_stream(
-        spark, request_log_glob(root), Tables(spark, root).invoices,
-        os.path.join(base, "state"), os.path.join(base, "checkpoint"), delay,
-    )
+    return jobs.run_invoice_balance_stream(spark, request_log_glob(root), Tables(spark, root).invoices, base, f"{base}/checkpoint")
 
 
 def request_log_glob(root: str) -> str:
@@ -31,5 +24,4 @@ def request_log_glob(root: str) -> str:
     A file source watches folders; a glob pattern lets it watch the single
     file (and any later file beside it) of a snapshot laid out as one file.
     """
-    path = os.path.join(root, "api_requests.parquet")
-    return path if os.path.isdir(path) else os.path.join(root, "api_requests*.parquet")
+    return f"{root}/api_requests*.parquet"

@@ -1,15 +1,15 @@
 """Structured Streaming forms of the activity log and of invoice balances.
 
 Both read the request log as a stream of parquet files with its declared
-schema, drop redelivered request_ids inside a watermark on arrival time,
-and write to checkpointed sinks, so a stopped query restarts from its
-checkpoint without losing or repeating rows.  The batch jobs stay the
-backfill for anything later than the watermark.
+schema and write to checkpointed sinks, so a stopped query restarts from its
+checkpoint without losing or repeating rows.  The activity log forgets
+request_ids after a delay; payments are money, so their ids are kept for good
+and no payment comes too late.
 """
 
 from __future__ import annotations
 
-import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,19 +20,17 @@ from ledgerlake.operators.workflow import activity_rows
 from ledgerlake.sources.schemas import table_schema
 from ledgerlake.session import checkpoint_dir
 
-STATE_COLUMNS = ("invoice_id", "amount_paid", "balance_amount", "status", "accepted", "rejected")
 
-
-def request_stream(spark: SparkSession, path: str, delay: str) -> DataFrame:
-    """The request log as a stream, each request_id once within ``delay`` of arrival."""
+def request_stream(spark: SparkSession, path: str, method: str, route: str) -> DataFrame:
+    """One route's requests of the log as a stream, redelivered copies included."""
     stream = spark.readStream.schema(table_schema("api_requests")).option("maxFilesPerTrigger", 1).parquet(path)
-    timed = stream.withColumn("arrived", F.col("received_at").cast("timestamp"))
-    return timed.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(["request_id"])
+    return stream.where((F.col("method") == method) & (F.col("route") == route))
 
 
 def run_activity_stream(spark: SparkSession, requests_path: str, sink: str, checkpoint: str, delay: str = "7 days") -> DataFrame:
-    """Append activity-log rows to a parquet table as requests arrive; returns the table."""
-    rows = activity_rows(request_stream(spark, requests_path, delay))
+    """Append activity-log rows to a parquet table as requests arrive, each request_id once within ``delay``; returns the table."""
+    arrived = request_stream(spark, requests_path, "POST", "/api/activities").withColumn("arrived", F.col("received_at").cast("timestamp"))
+    rows = activity_rows(arrived.withWatermark("arrived", delay).dropDuplicatesWithinWatermark(["request_id"]))
     query = (
         rows.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
         .outputMode("append").trigger(availableNow=True).start()
@@ -41,82 +39,86 @@ def run_activity_stream(spark: SparkSession, requests_path: str, sink: str, chec
     return spark.read.schema(rows.schema).parquet(sink)
 
 
-def run_invoice_balance_stream(
-    spark: SparkSession, requests_path: str, invoices: DataFrame, state_root: str, checkpoint: str, delay: str = "7 days"
-) -> DataFrame:
+STATE_SCHEMA = (
+    "invoice_id BIGINT, amount_paid DECIMAL(15,2), balance_amount DECIMAL(15,2), status STRING, accepted BIGINT, rejected BIGINT"
+)
+
+
+def run_invoice_balance_stream(spark: SparkSession, requests_path: str, invoices: DataFrame, root: str, checkpoint: str) -> DataFrame:
     """Keep per-invoice paid state current from payment requests; returns the final state.
 
     Each micro-batch is folded in seq order onto the state the previous batch
-    published (``state_root/v{batch}``), starting from the snapshot.  A batch
-    rewrites only its own version folder, so a batch replayed after a restart
-    gives the same result and no payment is applied twice.
+    published, starting from the snapshot.  Below ``root`` lie three tables
+    partitioned by batch: ``payments`` and ``ledger`` with what each batch
+    accepted, and ``state``, which is written last; :func:`published` reads
+    them.  Nothing is overwritten: a batch replayed after a restart is written
+    beside its earlier attempt and takes its place, so no payment counts twice.
+    Folders are only read and written through Spark, so ``root`` may be on any
+    storage.
     """
-    stream = request_stream(spark, requests_path, delay).where(
-        (F.col("method") == "POST") & (F.col("route") == "/api/payments")
-    )
+    run = time.time_ns()
 
-    def version(batch_id: int) -> str:
-        return os.path.join(state_root, f"v{batch_id:012d}")
+    def part(table: str, batch_id: int) -> str:
+        return f"{root}/{table}/batch={batch_id}/run={run}"
 
-    state_schema = (
-        "invoice_id BIGINT, amount_paid DECIMAL(15,2), balance_amount DECIMAL(15,2), status STRING, "
-        "accepted BIGINT, rejected BIGINT"
-    )
-
-    def previous(batch_id: int) -> DataFrame:
-        if batch_id == 0:
-            return spark.createDataFrame([], state_schema)
-        return spark.read.schema(state_schema).parquet(version(batch_id - 1))
+    # The state before the first batch; it also lets a log without payments be read back.
+    spark.createDataFrame([], STATE_SCHEMA).write.parquet(part("state", -1))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        prior = previous(batch_id)
-        reqs = pay.payment_requests(batch.dropDuplicates(["request_id"]))
-        base = pay.invoice_states(invoices).join(
-            prior.select(F.col("invoice_id").alias("s_id"), F.col("amount_paid").alias("s_paid"),
-                         F.col("balance_amount").alias("s_bal")),
+        prior = published(spark, root, "state", batch_id - 1).drop("batch")
+        states = pay.invoice_states(invoices).join(
+            prior.select(F.col("invoice_id").alias("s_id"), F.col("amount_paid").alias("s_paid"), F.col("balance_amount").alias("s_balance")),
             F.col("inv_id") == F.col("s_id"), "left",
         )
-        seeded = base.select(
-            "inv_id", "total_amount",
-            F.when(F.col("s_id").isNotNull(), F.col("s_paid")).otherwise(F.col("amount_paid")).alias("amount_paid"),
-            F.when(F.col("s_id").isNotNull(), F.col("s_bal")).otherwise(F.col("balance_amount")).alias("balance_amount"),
-            "inv_division",
-        )
-        out = pay.apply_payment_requests(reqs, seeded, invoices).where(F.col("invoice_id").isNotNull())
-        touched = out.groupBy("invoice_id").agg(
-            F.max_by(F.struct("paid_after", "balance_after", "status_after"), F.when(F.col("accepted"), F.col("seq"))).alias("last"),
-            F.count(F.when(F.col("accepted"), 1)).alias("acc"),
-            F.count(F.when(~F.col("accepted"), 1)).alias("rej"),
-        )
-        stored = invoices.select(F.col("id").alias("i_id"), F.col("amount_paid").alias("i_paid"),
-                                 F.col("balance_amount").alias("i_bal"), F.col("status").alias("i_status"))
-        p = prior.select(*[F.col(c).alias(f"p_{c}") for c in STATE_COLUMNS])
-        merged = touched.join(p, F.col("invoice_id") == F.col("p_invoice_id"), "left").join(
-            stored, F.col("invoice_id") == F.col("i_id"), "left"
-        )
-        got = F.col("last").isNotNull()
-        new_rows = merged.select(
-            "invoice_id",
-            F.when(got, F.col("last.paid_after")).otherwise(F.coalesce("p_amount_paid", "i_paid")).alias("amount_paid"),
-            F.when(got, F.col("last.balance_after")).otherwise(F.coalesce("p_balance_amount", "i_bal")).alias("balance_amount"),
-            F.when(got, F.col("last.status_after")).when(F.col("p_invoice_id").isNotNull(), F.col("p_status"))
-            .otherwise(F.col("i_status")).alias("status"),
-            (F.coalesce("p_accepted", F.lit(0)) + F.col("acc")).alias("accepted"),
-            (F.coalesce("p_rejected", F.lit(0)) + F.col("rej")).alias("rejected"),
+        known = F.col("s_id").isNotNull()
+        states = states.select(
+            "inv_id", "total_amount", F.when(known, F.col("s_paid")).otherwise(F.col("amount_paid")).alias("amount_paid"),
+            F.when(known, F.col("s_balance")).otherwise(F.col("balance_amount")).alias("balance_amount"), "inv_division",
         )
-        kept = prior.join(touched.select(F.col("invoice_id").alias("t_id")), F.col("invoice_id") == F.col("t_id"), "left_anti")
-        kept.unionByName(new_rows).write.mode("overwrite").parquet(version(batch_id))
+        outcomes = pay.apply_payment_requests(pay.payment_requests(batch), states, invoices).where(F.col("invoice_id").isNotNull()).persist()
+        outcomes.where("accepted").select(F.col("seq").alias("id"), "invoice_id", "amount", "division").write.parquet(part("payments", batch_id))
+        pay.ledger_rows(outcomes, "PAYMENT", invoices).write.parquet(part("ledger", batch_id))
+        _next_state(prior, outcomes, invoices).write.parquet(part("state", batch_id))
+        outcomes.unpersist()
+
+    payments = request_stream(spark, requests_path, "POST", "/api/payments").dropDuplicates(["request_id"])
+    query = payments.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    # Invoices never leave the state, so the newest batch with rows is the current one.
+    versions = published(spark, root, "state")
+    newest = versions.agg(F.max("batch")).first()[0]
+    return versions.where(F.col("batch") == F.lit(newest)).drop("batch")
 
-    query = (
-        stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+
+def published(spark: SparkSession, root: str, table: str, batch: int | str = "*") -> DataFrame:
+    """What the balance stream has written to ``payments``, ``ledger`` or ``state``: each batch's latest attempt, or one batch's."""
+    read = lambda name: spark.read.option("basePath", f"{root}/{name}").parquet(f"{root}/{name}/batch={batch}")
+    latest = read("state").groupBy("batch").agg(F.max("run").alias("run"))
+    return read(table).join(latest, ["batch", "run"]).drop("run")
+
+
+def _next_state(prior: DataFrame, outcomes: DataFrame, invoices: DataFrame) -> DataFrame:
+    """``prior`` with the invoices that ``outcomes`` touch brought up to date."""
+    touched = outcomes.groupBy("invoice_id").agg(
+        F.max_by(F.struct("paid_after", "balance_after", "status_after"), F.when(F.col("accepted"), F.col("seq"))).alias("last"),
+        F.count_if("accepted").alias("now_accepted"),
+        F.count_if(~F.col("accepted")).alias("now_rejected"),
+    )
+    stored = invoices.select(
+        F.col("id").alias("invoice_id"), F.col("amount_paid").alias("i_paid"), F.col("balance_amount").alias("i_balance"), F.col("status").alias("i_status")
+    )
+    # A full join keeps the invoices of earlier batches that this one leaves alone.
+    both = prior.join(touched, "invoice_id", "full").join(stored, "invoice_id", "left")
+    value = lambda now, before, snapshot: (
+        F.when(F.col("last").isNotNull(), F.col("last")[now]).when(F.col("accepted").isNotNull(), F.col(before)).otherwise(F.col(snapshot)).alias(before)
+    )
+    added = lambda before, now: (F.coalesce(before, F.lit(0)) + F.coalesce(now, F.lit(0))).alias(before)
+    return both.select(
+        "invoice_id", value("paid_after", "amount_paid", "i_paid"), value("balance_after", "balance_amount", "i_balance"),
+        value("status_after", "status", "i_status"), added("accepted", "now_accepted"), added("rejected", "now_rejected"),
     )
-    query.awaitTermination()
-    versions = sorted(d for d in os.listdir(state_root) if d.startswith("v")) if os.path.isdir(state_root) else []
-    if not versions:
-        return spark.createDataFrame([], state_schema)
-    return spark.read.schema(state_schema).parquet(os.path.join(state_root, versions[-1]))
 
 
 def scratch(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's sink and checkpoint, under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), "streams", f"{name}-{uuid.uuid4().hex}")
+    return f"{checkpoint_dir(spark).rstrip('/')}/streams/{name}-{uuid.uuid4().hex}"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 from pyspark.sql import functions as F
 
-from ledgerlake.plans import money, requests
+from ledgerlake.plans import money, requests, streams
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs
 
@@ -36,19 +37,53 @@ def test_activity_stream_equals_batch(spark, small):
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_balance_stream_equals_replay(spark, small):
-    from ledgerlake.sources.tables import Tables
+def _final_states(spark, root: str) -> dict:
+    """invoice -> (accepted, rejected, paid amount after the last accepted payment) by the batch job."""
+    posted = money.payment_posting(spark, root).where(F.col("invoice_id").isNotNull())
+    rows = posted.groupBy("invoice_id").agg(
+        F.count_if("accepted").alias("accepted"), F.count_if(~F.col("accepted")).alias("rejected"),
+        F.max_by("paid_after", F.when(F.col("accepted"), F.col("seq"))).alias("paid"),
+    )
+    return {r["invoice_id"]: (r["accepted"], r["rejected"], r["paid"]) for r in rows.collect()}
+
 
+def _streamed_states(result) -> dict:
+    return {r["invoice_id"]: (r["accepted"], r["rejected"], r["amount_paid"] if r["accepted"] else None) for r in result.collect()}
+
+
+def test_balance_stream_equals_replay_and_restarts(spark, small):
     base = tempfile.mkdtemp(prefix="ledgerlake-stream-")
     folder = _split_log(spark, small)
-    got = jobs.run_invoice_balance_stream(
-        spark, os.path.join(folder, "*.parquet"), Tables(spark, small).invoices, os.path.join(base, "state"), os.path.join(base, "ckpt")
-    )
-    posted = money.payment_posting(spark, small).where(F.col("invoice_id").isNotNull())
-    want = posted.groupBy("invoice_id").agg(
-        F.count(F.when(F.col("accepted"), 1)).alias("accepted"), F.count(F.when(~F.col("accepted"), 1)).alias("rejected"),
-        F.max_by("paid_after", F.when(F.col("accepted"), F.col("seq"))).alias("paid"),
-    )
-    w = {r["invoice_id"]: (r["accepted"], r["rejected"], r["paid"]) for r in want.collect()}
-    g = {r["invoice_id"]: (r["accepted"], r["rejected"], r["amount_paid"] if r["accepted"] else None) for r in got.collect()}
-    assert g == w
+    late = os.path.join(folder, "log-2.parquet")
+    os.rename(late, late + ".later")
+    invoices = read_table(spark, small, "invoices")
+    run = lambda: jobs.run_invoice_balance_stream(spark, os.path.join(folder, "*.parquet"), invoices, os.path.join(base, "out"), os.path.join(base, "ckpt"))
+
+    before = _streamed_states(run())
+    assert _streamed_states(run()) == before
+    # The rest arrives together with a second copy of the first file, after a restart.
+    os.rename(late + ".later", late)
+    shutil.copy(os.path.join(folder, "log-0.parquet"), os.path.join(folder, "log-3.parquet"))
+    assert _streamed_states(run()) == _final_states(spark, small) != before
+    # Without the mark of its completion the last batch counts as interrupted and is applied anew.
+    commits = os.path.join(base, "ckpt", "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    assert _streamed_states(run()) == _final_states(spark, small)
+
+    posted = money.payment_posting(spark, small).where("accepted")
+    payments = jobs.published(spark, os.path.join(base, "out"), "payments")
+    assert sorted(map(tuple, payments.select("id", "invoice_id", "amount").collect())) == sorted(map(tuple, posted.select("seq", "invoice_id", "amount").collect()))
+    legs = jobs.published(spark, os.path.join(base, "out"), "ledger").agg(F.count("*"), F.sum("debit"), F.sum("credit")).first()
+    assert legs[0] == 2 * payments.count() and legs[1] == legs[2] == payments.agg(F.sum("amount")).first()[0]
+
+
+def test_log_in_a_folder_without_payments(spark, small):
+    """A log laid out as a folder is streamed too, and no payments give an empty state."""
+    root = tempfile.mkdtemp(prefix="ledgerlake-log-")
+    log = read_table(spark, small, "api_requests")
+    log.where("route <> '/api/payments'").write.parquet(f"{root}/api_requests.parquet")
+    read_table(spark, small, "invoices").write.parquet(f"{root}/invoices.parquet")
+    assert streams.stream_invoice_balances(spark, root).count() == 0
+    assert streams.stream_activity_log(spark, root).count() == requests.activity_log_build(spark, small).count() > 0
