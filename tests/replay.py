@@ -255,3 +255,31 @@ def quotation_statuses(root: str) -> dict[int, tuple]:
         status[i] = after
         out[r["seq"]] = (True, after)
     return out
+
+
+def _target(r: dict) -> int | None:
+    found = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", r["target_id"] or "")
+    return int(found[1]) if found else None
+
+
+def credit_limit_decisions(root: str) -> dict[int, tuple]:
+    """client -> (new limit, seq of the deciding request)."""
+    owners = {int(q["id"]): (int(a["id"]), q["amount"]) for a in load(root, "client_accounts") for q in a["credit_requests"]}
+    limits = {}
+    for r in requests(root, "PUT", "/api/credit-requests/:id"):
+        if body(r).get("approval_status") == "approved" and _target(r) in owners:
+            client, amount = owners[_target(r)]
+            limits[client] = (amount, r["seq"])
+    return limits
+
+
+def invoice_status_updates(root: str) -> dict[int, tuple]:
+    """invoice -> (status, paid amount, balance) after its last accepted request."""
+    totals = {int(i["id"]): dec(i["total_amount"]) for i in load(root, "invoices")}
+    states = {}
+    for r in requests(root, "PATCH", "/api/invoices/:id/status"):
+        status = text(body(r).get("status"))
+        if status and _target(r) in totals:
+            total = totals[_target(r)]
+            states[_target(r)] = (status, total, 0) if status.upper() == "PAID" else (status, 0, total)
+    return states

@@ -76,3 +76,17 @@ def test_overpayment_is_refused_but_later_payment_fits(spark):
     reqs = spark.createDataFrame([req(1, 60), req(2, 50), req(3, "\"40\""), req(3, "\"40\"")], req_schema)
     got = {r["seq"]: (r["accepted"], r["paid_after"], r["status_after"]) for r in payment_posting(reqs, invoices).collect()}
     assert got == {1: (True, Decimal("60.00"), "PARTIAL"), 2: (False, Decimal("60.00"), None), 3: (True, Decimal("100.00"), "PAID")}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_credit_limit_decisions_match_replay(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    got = {r["client_id"]: (r["new_limit"], r["decided_seq"]) for r in plans.credit_limit_decisions(spark, root).collect()}
+    assert got == replay.credit_limit_decisions(root) != {}
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_invoice_status_updates_match_replay(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    got = {r["invoice_id"]: (r["status"], r["amount_paid"], r["balance_amount"]) for r in money.invoice_status_updates(spark, root).collect()}
+    assert got == replay.invoice_status_updates(root) != {}
