@@ -3,7 +3,7 @@
 Each text is reduced to a few counts.  From documents labelled good or bad, a
 list of rules is learned by sequential covering: a rule starts without
 conditions and gains the threshold that best singles out bad documents, one
-after the other; it is then pruned on labelled documents kept apart, the
+after the other, each from all values that its documents have; it is then pruned on labelled documents kept apart, the
 documents it covers are set aside, and the next rule is grown from the rest.
 The rules read like ``symbols_per_word > 0.21 and n_words > 20`` and become one
 conditional expression.
@@ -11,8 +11,11 @@ conditional expression.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +29,7 @@ _SPACE = " \t\n\x0b\f\r"
 
 # Labelled documents that rules are learned from, chosen by a hash of doc_id.
 MOST_EXAMPLES = 20_000
-MOST_RULES = 6
 MOST_CONDITIONS = 3
-THRESHOLDS = 32
 LEAST_PRECISION = 0.75
 LEAST_COVERED = 8
 
@@ -117,7 +118,7 @@ class Condition(NamedTuple):
     above: bool
     threshold: float
 
-    def holds(self, values: dict[str, Column]) -> Column:
+    def holds(self, values: dict) -> Column | np.ndarray:
         value = values[self.feature]
         return value > self.threshold if self.above else value <= self.threshold
 
@@ -125,73 +126,76 @@ class Condition(NamedTuple):
 Rule = tuple[Condition, ...]
 
 
-def _all(rule: Rule, values: dict[str, Column]) -> Column:
-    holds = F.lit(True)
-    for condition in rule:
-        holds = holds & condition.holds(values)
-    return holds
+def _all(rule: Rule, values: dict) -> Column | np.ndarray:
+    return reduce(and_, (condition.holds(values) for condition in rule))
 
 
-def _score(bad: int, good: int) -> float:
+def _score(bad, good):
     """Precision, drawn towards one half where few documents are covered."""
     return (bad + 1) / (bad + good + 2)
 
 
-def learn_rules(examples: DataFrame) -> list[Rule]:
-    """An ordered list of rules that mark bad documents.
+def _best_condition(values: dict[str, np.ndarray], bad: np.ndarray) -> Condition | None:
+    """The condition that tells most about which documents are bad: the gain in log precision times the bad documents kept.
 
-    ``examples`` has the columns of ``with_statistics`` and ``quality`` (1 good,
-    0 bad).  Two thirds of them grow the rules, the rest prune them.
+    Every value that occurs is tried as a cut, so a few bad documents at the end
+    of a range are told apart as well as many.
     """
-    values = features()
-    names = list(values)
-    known = examples.filter("quality IS NOT NULL").select(
-        *(c.alias(n) for n, c in values.items()), (F.col("quality") == 0).alias("bad"), (F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0).alias("prune")
-    )
-    rest = checkpointed(known)
-    columns = {n: F.col(n) for n in names}
-    cuts = rest.agg(*(F.array_distinct(F.percentile_approx(n, [i / THRESHOLDS for i in range(1, THRESHOLDS)])).alias(n) for n in names)).first()
-    options = [Condition(n, above, cut) for n in names for cut in cuts[n] or [] for above in (True, False)]
-    # The side of every threshold that a document lies on, as the number of thresholds below it.
-    below = {n: sum(((F.col(n) > cut).cast("int") for cut in cuts[n] or []), F.lit(0)) for n in names}
-    places = F.array(*(F.struct(F.lit(n).alias("feature"), place.alias("place")) for n, place in below.items()))
-
+    found = []
+    before = np.log2(_score(bad.sum(), (~bad).sum()))
+    for name, value in values.items():
+        order = np.argsort(value)
+        value = value[order]
+        last = np.flatnonzero(value[1:] > value[:-1])
+        n_below, bad_below = last + 1, np.cumsum(bad[order])[last]
+        for above, n, n_bad in ((True, len(value) - n_below, bad.sum() - bad_below), (False, n_below, bad_below)):
+            gains = np.where(n_bad >= LEAST_COVERED, n_bad * (np.log2(_score(n_bad, n - n_bad)) - before), 0)
+            if (gains > 0).any():
+                at = gains.argmax()
+                low, high = float(value[last[at]]), float(value[last[at] + 1])
+                middle = (low + high) / 2
+                found.append((float(gains[at]), Condition(name, above, middle if middle < high else low)))
+    return max(found)[1] if found else None
+
+
+def _cover(values: dict[str, np.ndarray], bad: np.ndarray, prune: np.ndarray) -> list[Rule]:
+    """Rules for the ``bad`` documents, grown without those in ``prune`` and pruned on them."""
+    precision = lambda covered: _score(bad[covered].sum(), (~bad[covered]).sum())
     rules: list[Rule] = []
-    left = F.lit(True)
-    while len(rules) < MOST_RULES:
+    left = np.ones(len(bad), bool)
+    while True:
         rule: Rule = ()
-        best = 0.0
+        inside = left & ~prune
         while len(rule) < MOST_CONDITIONS:
-            counts: dict[tuple[str, int, bool], int] = {}
-            for feature, place, bad, n in (
-                rest.filter(left & ~F.col("prune") & _all(rule, columns)).select("bad", F.explode(places).alias("p"))
-                .groupBy("p.feature", "p.place", "bad").count().collect()
-            ):
-                counts[feature, place, bad] = n
-
-            def covered(option: Condition, bad: bool, counts=counts) -> int:
-                at = cuts[option.feature].index(option.threshold)
-                return sum(n for (f, place, b), n in counts.items() if f == option.feature and b == bad and (place > at) == option.above)
-
-            scored = [(_score(b, covered(o, False)), b, o) for o in options if (b := covered(o, True)) >= LEAST_COVERED]
-            if not scored or max(scored)[0] <= best + 0.005:
+            # Cuts are taken anew from the documents that the rule so far covers.
+            condition = _best_condition({n: v[inside] for n, v in values.items()}, bad[inside])
+            if condition is None or precision(inside & condition.holds(values)) <= precision(inside) + 0.005:
                 break
-            best, _, option = max(scored)
-            rule = (*rule, option)
+            rule = (*rule, condition)
+            inside = inside & condition.holds(values)
         if not rule:
-            break
+            return rules
         # Drop the last conditions that do not help on the documents kept apart.
         heads = [rule[: i + 1] for i in range(len(rule))]
-        tallies = rest.filter(left & F.col("prune")).agg(
-            *(F.count_if(_all(h, columns) & (F.col("bad") == bad)).alias(f"{i}_{bad}") for i, h in enumerate(heads) for bad in (True, False))
-        ).first()
-        pruned = [_score(tallies[f"{i}_True"], tallies[f"{i}_False"]) for i in range(len(heads))]
-        rule = heads[pruned.index(max(pruned))]
+        pruned = [precision(left & prune & _all(h, values)) for h in heads]
         if max(pruned) < LEAST_PRECISION:
-            break
-        rules.append(rule)
-        left = left & ~_all(rule, columns)
-    return rules
+            return rules
+        rules.append(heads[pruned.index(max(pruned))])
+        left = left & ~_all(rules[-1], values)
+
+
+def learn_rules(examples: DataFrame) -> list[Rule]:
+    """An ordered list of rules that mark bad documents.
+
+    ``examples`` has the columns of ``with_statistics`` and ``quality`` (1 good,
+    0 bad).  Two thirds of them grow the rules, the rest prune them.  Their
+    statistics are brought to the driver, so their number must be bounded.
+    """
+    measured = features()
+    prune = F.pmod(F.xxhash64("doc_id", F.lit("prune")), F.lit(3)) == 0
+    rows = examples.filter("quality IS NOT NULL").select(*measured.values(), (F.col("quality") == 0).cast("double"), prune.cast("double")).collect()
+    *columns, bad, kept_apart = np.array(rows, float).reshape(-1, len(measured) + 2).T
+    return _cover(dict(zip(measured, columns)), bad > 0, kept_apart > 0)
 
 
 def marks_bad(rules: list[Rule]) -> Column:

@@ -115,3 +115,15 @@ def test_quality_counts_and_learned_rules(spark):
         assert r.base_failed == (r.n_words < 20 or 100 * r.n_repeat_words > 30 * r.n_words)
         assert r.kept == (not r.base_failed and n >= 90)
     assert quality.judge_quality(docs, labels.limit(0)).filter(F.col("kept") != ~F.col("base_failed")).count() == 0
+
+
+def test_rare_bad_documents_are_learned(spark):
+    # Made-up statistics: one document in a hundred is bad, and only its share of symbols tells.
+    rng = random.Random(8)
+    rows = [(n, rng.randrange(50, 500), int(n % 100 > 0)) for n in range(6000)]
+    examples = spark.createDataFrame(
+        [(n, w, 5 * w, int(w * rng.uniform(0.01, 0.1) if good else w * rng.uniform(0.2, 0.4)), 0, 0, w // 5, 6 * w, good) for n, w, good in rows],
+        "doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint, n_repeat_words bigint, n_upper bigint, n_chars bigint, quality int",
+    )
+    marked = quality.marks_bad(quality.learn_rules(examples)).isNotNull()
+    assert examples.filter(marked != (F.col("quality") == 0)).count() == 0
