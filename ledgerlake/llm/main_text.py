@@ -28,6 +28,10 @@ _BLOCKS = set(
 )
 _EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set("script style head title noscript template svg iframe object canvas audio video textarea select math".split())
+# What a head may hold; anything else ends it, as its end tag may be left out.
+_IN_HEAD = set("base basefont bgsound head link meta noframes noscript script style template title".split())
+# Elements that a slash in the start tag closes.
+_FOREIGN = {"svg", "math"}
 _CLOSED_BY_BLOCK = {"p"}
 _CLOSED_BY_ITSELF = {"li": {"ul", "ol", "menu"}, "option": {"select"}, "dd": {"dl"}, "dt": {"dl"}, "td": {"table"}, "th": {"table"}, "tr": {"table"}}
 
@@ -101,7 +105,15 @@ class _Reader(HTMLParser):
         self.unseen -= sum(element in _UNSEEN for element, _ in self.open[at:])
         del self.open[at:]
 
+    def _end_head(self) -> None:
+        self._close([element for element, _ in self.open].index("head"))
+
+    def _directly_in_head(self) -> bool:
+        return bool(self.open) and self.open[-1][0] == "head"
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self._directly_in_head() and tag not in _IN_HEAD or tag == "body" and any(element == "head" for element, _ in self.open):
+            self._end_head()
         if tag == "br":
             self.pieces.append(" ")
         if tag in _BLOCKS:
@@ -121,6 +133,8 @@ class _Reader(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if tag in _FOREIGN:
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for at in range(len(self.open) - 1, -1, -1):
@@ -129,9 +143,15 @@ class _Reader(HTMLParser):
                     self._close(at)
                 else:
                     del self.open[at]
+                    # Other inline elements may overlap with this one, but unseen ones end with it.
+                    inner = next((i for i in range(at, len(self.open)) if self.open[i][0] in _UNSEEN), None)
+                    if inner is not None:
+                        self._close(inner)
                 return
 
     def handle_data(self, data: str) -> None:
+        if self._directly_in_head() and data.strip():
+            self._end_head()
         if not self.unseen:
             self.pieces.append(data)
             if any(element == "a" for element, _ in self.open):

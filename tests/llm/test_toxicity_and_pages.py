@@ -46,6 +46,18 @@ def test_blocks_of_untidy_markup():
     assert page_blocks(None) == page_blocks("") == []
 
 
+@pytest.mark.parametrize(
+    "html",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><p>One<p>Two</body></html>", "<head><title>T</title><p>One</p><p>Two", "<head><style>p{}</style>One<p>Two",
+        "<head><link rel=icon><span>One</span><p>Two", "<body><a><svg/></a><p>One<p>Two", "<body><svg/><p>One<p>Two", "<body><a><svg><path></a><p>One<p>Two",
+        "<body><span><iframe></span><p>One<p>Two", "<body><b><object></b><p>One<p>Two",
+    ],
+)
+def test_text_after_elements_left_open(html):
+    assert [b.text for b in page_blocks(html)] == ["One", "Two"]
+
+
 def test_main_text_of_unseen_pages(spark):
     rng = random.Random(4)
     say = lambda n: " ".join(rng.choice("stone river cloud maple tower".split()) for _ in range(n)) + "."
