@@ -41,7 +41,6 @@ class Phrases(NamedTuple):
     words: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
-    loose: np.ndarray
 
 
 class Index(NamedTuple):
@@ -54,12 +53,12 @@ class Index(NamedTuple):
     postings: np.ndarray
 
 
-def _windows(items: DataFrame, width: int) -> Iterator[tuple[int | None, list[bytes], bool]]:
-    """(item, words, whether to look for it loosely): every ``width`` words in a row, or the whole of a shorter item."""
+def _windows(items: DataFrame, width: int) -> Iterator[tuple[int | None, list[bytes]]]:
+    """(item, words): every ``width`` words in a row, or the whole of a shorter item."""
     for item, text in items.select("item_id", F.col("text").cast("binary")).toLocalIterator():
         words = plain_words(text)
         for at in range(max(1, len(words) - width + 1) if words else 0):
-            yield item, words[at : at + width], at % width == 0
+            yield item, words[at : at + width]
 
 
 def _phrase_blocks(items: DataFrame, width: int, size: int) -> Iterator[Phrases]:
@@ -67,12 +66,9 @@ def _phrase_blocks(items: DataFrame, width: int, size: int) -> Iterator[Phrases]
     while block := list(islice(windows, size)):
         numbers: dict[bytes, int] = {}
         words = np.zeros((len(block), width), np.int32)
-        for row, (_, phrase, _) in enumerate(block):
+        for row, (_, phrase) in enumerate(block):
             words[row, : len(phrase)] = [numbers.setdefault(w, len(numbers) + 1) for w in phrase]
-        yield Phrases(
-            numbers, words, np.array([len(p) for _, p, _ in block]), np.array([-1 if i is None else i for i, _, _ in block], np.int64),
-            np.array([loose for _, _, loose in block]),
-        )
+        yield Phrases(numbers, words, np.array([len(p) for _, p in block]), np.array([-1 if i is None else i for i, _ in block], np.int64))
 
 
 def _index(texts: pa.Array, numbers: dict[bytes, int], gap: int) -> Index:
@@ -123,7 +119,7 @@ def _near(index: Index, phrases: Phrases, longest: np.ndarray, near: int) -> tup
     """(phrase, position) of every longest word that has all words of its phrase around it."""
     frequency = np.diff(index.first)[phrases.words]
     order = np.argsort(np.where(phrases.words > 0, frequency, np.iinfo(np.int64).max), axis=1, kind="stable")
-    possible = phrases.loose & (np.where(phrases.words > 0, frequency, 1).min(axis=1) > 0)
+    possible = np.where(phrases.words > 0, frequency, 1).min(axis=1) > 0
     size = np.int64(len(index.words) + 2 * near)
     places = np.repeat(np.arange(len(index.first) - 1), np.diff(index.first)) * size + index.postings
     places = np.append(places, np.iinfo(np.int64).max)
@@ -205,7 +201,7 @@ def with_overlap(
     """
     found = [_searcher(block, near_words)(F.col("text").cast("binary")) for block in _phrase_blocks(items, phrase_words, phrases_per_block)]
     if not found:
-        none = Phrases({}, np.zeros((0, phrase_words), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
+        none = Phrases({}, np.zeros((0, phrase_words), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
         found = [_searcher(none, near_words)(F.col("text").cast("binary"))]
     if len(found) == 1:
         return docs.withColumn(name, found[0])

@@ -54,6 +54,14 @@ def test_loose_matches_take_any_order(spark):
     assert report == {1: (0, 1), 2: (0, 0), 3: (1, 1)}
 
 
+def test_loose_matches_start_at_any_word(spark):
+    passage = [f"word{chr(97 + n)}" for n in range(20)]
+    docs = spark.createDataFrame([(1, " ".join(passage[7:])), (2, " ".join(reversed(passage[7:]))), (3, " ".join(passage[3:16][::-1])), (4, " ".join(passage[8:]))], "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(passage))], "item_id bigint, text string")
+    report = {r.doc_id: (r.n_items, r.n_near_items) for r in overlap_report(docs, items).collect()}
+    assert report == {1: (1, 1), 2: (0, 1), 3: (0, 1), 4: (0, 0)}
+
+
 def test_no_items_and_no_documents(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "item_id bigint, text string")
