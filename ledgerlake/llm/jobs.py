@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.llm import benchmark_overlap, boilerplate_lines, chat, mixing, near_copies, quality, sharding, toxicity, url_rules
+from ledgerlake.llm import benchmark_overlap, boilerplate_lines, chat, mixing, near_copies, quality, resampling, sharding, shingle_copies, toxicity, url_rules
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -66,3 +66,13 @@ def documents_without_boilerplate(spark: SparkSession, root: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether it is kept."""
     return quality.judge_quality(_table(spark, root, "documents"), teaching_labels(spark, root))
+
+
+def shingle_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word pairs."""
+    return shingle_copies.shingle_copy_groups(_table(spark, root, "documents"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A twentieth of the documents, drawn so that it resembles the benchmark."""
+    return resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
