@@ -26,7 +26,7 @@ def join_counted(rows: DataFrame, groups: DataFrame, keys: list[str], rows_in_gr
 
 
 def bitmap(keys: DataFrame, key: str) -> DataFrame:
-    """The bigint keys as set bits of one table (word, bits) of at most ``SCREEN_BITS`` / 64 rows."""
+    """The bigint keys, modulo ``SCREEN_BITS``, as set bits of one table (word, bits) of at most ``SCREEN_BITS`` / 64 rows."""
     cell = F.pmod(F.col(key), F.lit(SCREEN_BITS))
     bit = F.expr(f"shiftleft(1L, cast(cell % {_WORD_BITS} as int))")
     return keys.select(cell.alias("cell")).groupBy(F.expr(f"cell div {_WORD_BITS}").alias("word")).agg(F.bit_or(bit).alias("bits"))
