@@ -18,8 +18,10 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SEQ_BUCKETS = 1024
@@ -62,6 +64,34 @@ def ordered_fold(
     return staged.mapInPandas(run, out_schema)
 
 
+def exact_fold(
+    df: DataFrame,
+    key: str,
+    order: str,
+    init: Callable[[dict[str, Any]], Any],
+    step: Callable[[Any, dict[str, Any]], dict[str, Any]],
+    schema: str,
+) -> DataFrame:
+    """Like :func:`ordered_fold`, but ``step`` changes the state in place and returns the output record only.
+
+    Values arrive as Arrow holds them: large ids stay exact beside NULLs, which pandas would turn into floats.
+    """
+    out_schema = StructType.fromDDL(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrow_schema = to_arrow_schema(out_schema)
+        current = state = None
+        for batch in batches:
+            records = []
+            for row in batch.to_pylist():
+                if row[key] != current:
+                    current, state = row[key], init(row)
+                records.append(step(state, row))
+            yield pa.RecordBatch.from_pylist(records, schema=arrow_schema)
+
+    return df.repartition(key).sortWithinPartitions(key, order).mapInArrow(run, out_schema)
+
+
 def _missing(v: Any) -> bool:
     if v is None:
         return True

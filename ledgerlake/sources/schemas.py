@@ -111,6 +111,10 @@ TABLE_DDL: dict[str, str] = {
         user_division STRING, method STRING, route STRING, target_id STRING,
         body STRING, ip_address STRING, user_agent STRING
     """,
+    "payment_corrections": """
+        request_id STRING, seq BIGINT, received_at TIMESTAMP_NTZ, user_id BIGINT,
+        role STRING, method STRING, route STRING, target_id STRING, body STRING
+    """,
 }
 
 

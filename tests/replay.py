@@ -283,3 +283,92 @@ def invoice_status_updates(root: str) -> dict[int, tuple]:
             total = totals[_target(r)]
             states[_target(r)] = (status, total, 0) if status.upper() == "PAID" else (status, 0, total)
     return states
+
+
+def all_requests(root: str, tables: list[str]) -> list[dict]:
+    seen = {r["request_id"]: r for name in tables for r in load(root, name)}
+    return sorted(seen.values(), key=lambda r: r["seq"])
+
+
+def receivables(root: str, tables: list[str] = ["api_requests"]) -> tuple[dict, list, dict]:
+    """All payment-changing requests on one state: final invoices, ledger rows (seq, type, reference, client, amount), and payments."""
+    invoices = {i["id"]: i for i in load(root, "invoices")}
+    listed = list(invoices.values())
+    payments = {p["id"]: p for p in load(root, "payments")}
+    limits = {a["id"]: a["credit_limit"] for a in load(root, "client_accounts") if a["credit_limit"] is not None}
+    exposure: dict = {}
+    for i in listed:
+        exposure[i["client_id"]] = exposure.get(i["client_id"], 0) + dec(i["balance_amount"])
+    touched, ledger, numbers = set(), [], {}
+
+    def settle(inv, paid, status):
+        balance = dec(inv["total_amount"]) - paid
+        exposure[inv["client_id"]] += balance - dec(inv["balance_amount"])
+        inv.update(amount_paid=paid, balance_amount=balance, status=status)
+        touched.add(inv["id"])
+
+    def by_amount(inv, paid, nothing):
+        return nothing if paid == 0 else "PARTIAL" if paid < dec(inv["total_amount"]) else "PAID"
+
+    for r in all_requests(root, tables):
+        b, call = body(r), (r["method"], r["route"])
+        amount, seq = money(b.get("amount")), r["seq"]
+        if call == ("POST", "/api/payments"):
+            ref = text(b.get("invoice_id")) if b.get("invoice_id") is not None else text(b.get("invoiceId"))
+            if ref not in numbers:
+                numbers[ref] = resolve_invoice(ref, listed)
+            inv = invoices.get(numbers[ref])
+            if inv is None or amount is None or amount <= 0 or dec(inv["amount_paid"]) + amount > dec(inv["total_amount"]):
+                continue
+            paid = dec(inv["amount_paid"]) + amount
+            settle(inv, paid, by_amount(inv, paid, "UNPAID"))
+            payments[seq] = {"id": seq, "invoice_id": inv["id"], "amount": amount, "is_deleted": False}
+            ledger.append((seq, "PAYMENT", str(seq), inv["client_id"], amount))
+        elif call == ("POST", "/api/v1/credit-control/payments"):
+            try:
+                inv = invoices.get(Decimal((text(b.get("invoiceId")) or "").strip()))
+            except InvalidOperation:
+                inv = None
+            if inv is None or inv["division"] is None or inv["division"] != r["user_division"] or amount is None or amount <= 0:
+                continue
+            balance = dec(inv["total_amount"]) - dec(inv["amount_paid"]) - amount
+            if balance < -CENT:
+                continue
+            settle(inv, dec(inv["amount_paid"]) + amount, "PAID" if balance <= CENT else "PARTIAL")
+            limit = limits.get(inv["client_id"])
+            inv["approval_status"] = "pending" if limit is not None and exposure[inv["client_id"]] > limit else "approved"
+            payments[seq] = {"id": seq, "invoice_id": inv["id"], "amount": amount, "is_deleted": False}
+            ledger.append((seq, "CREDIT_PAYMENT", str(inv["id"]), inv["client_id"], amount))
+        elif r["route"] == "/api/payments/:id" and r["method"] in ("PUT", "DELETE"):
+            t = (r["target_id"] or "").strip()
+            p = payments.get(int(t)) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+            inv = invoices.get(p["invoice_id"]) if p else None
+            if inv is None or p["is_deleted"] is not False:
+                continue
+            old = p["amount"]
+            if r["method"] == "DELETE":
+                p["is_deleted"] = True
+                paid = max(Decimal(0), dec(inv["amount_paid"]) - old)
+                ledger.append((seq, "PAYMENT_REVERSAL", t, inv["client_id"], old))
+            else:
+                new = amount or old
+                paid = dec(inv["amount_paid"]) - old + new
+                if new < 0 and amount is not None or paid > dec(inv["total_amount"]):
+                    continue
+                p["amount"] = new
+                ledger += [(seq, "PAYMENT_UPDATE_REVERSAL", t, inv["client_id"], old), (seq, "PAYMENT_UPDATED", t, inv["client_id"], new)]
+            settle(inv, paid, by_amount(inv, paid, "PENDING"))
+        elif call == ("PATCH", "/api/invoices/:id/status"):
+            t = (r["target_id"] or "").strip()
+            inv = invoices.get(int(t)) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+            status = text(b.get("status"))
+            if inv is not None and status:
+                settle(inv, dec(inv["total_amount"]) if status.upper() == "PAID" else Decimal(0), status)
+    live: dict = {}
+    for p in payments.values():
+        if p["is_deleted"] is False:
+            n, total = live.get(p["invoice_id"], (0, 0))
+            live[p["invoice_id"]] = (n + 1, total + p["amount"])
+    columns = ("amount_paid", "balance_amount", "status", "approval_status")
+    finals = {i: (*(invoices[i][c] for c in columns), *live.get(i, (0, 0))) for i in touched}
+    return finals, ledger, payments
