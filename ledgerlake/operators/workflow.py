@@ -529,8 +529,8 @@ def expense_reallocation(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     return folded.unionByName(refused)
 
 
-def expense_decisions(requests: DataFrame, expenses: DataFrame) -> DataFrame:
-    """Approve or reject requests by admins; an approval may re-split the stored total."""
+def accepted_expense_decisions(requests: DataFrame, expenses: DataFrame) -> DataFrame:
+    """The approve and reject requests that take effect, with the new split if one is given."""
     reqs = requests_for(requests, "PUT", ("/api/v1/expenses/:expenseId/approve", "/api/v1/expenses/:expenseId/reject")).select(
         "seq", "role", "route", try_long(F.col("target_id")).alias("eid"), _body_shares(F.col("body")).alias("shares")
     )
@@ -539,10 +539,15 @@ def expense_decisions(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     approve = F.col("route").endswith("/approve")
     allocs, ok = split_allocations(F.col("total_amount"), F.lit("SMART"), F.col("shares"), F.lit(None))
     replaces = approve & (F.size("shares") > 0)
-    accepted = staged.where(F.col("role").isin("ADMIN", "SUPER_ADMIN") & (~replaces | ok)).select(
+    return staged.where(F.col("role").isin("ADMIN", "SUPER_ADMIN") & (~replaces | ok)).select(
         "seq", "expense_id", F.when(approve, F.lit("APPROVED")).otherwise(F.lit("REJECTED")).alias("approval_status"),
         replaces.alias("replaces"), F.when(replaces, allocs).alias("new_allocs"), "allocations",
     )
+
+
+def expense_decisions(requests: DataFrame, expenses: DataFrame) -> DataFrame:
+    """Approve or reject requests by admins; an approval may re-split the stored total."""
+    accepted = accepted_expense_decisions(requests, expenses)
     stored = F.transform(
         F.array_sort("allocations", lambda a, b: F.when(a["id"] < b["id"], -1).when(a["id"] > b["id"], 1).otherwise(0)),
         lambda a: F.struct(a["division"].alias("division"), a["percentage"].alias("percentage"), a["amount"].alias("amount")),

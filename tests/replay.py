@@ -372,3 +372,50 @@ def receivables(root: str, tables: list[str] = ["api_requests"]) -> tuple[dict,
     columns = ("amount_paid", "balance_amount", "status", "approval_status")
     finals = {i: (*(invoices[i][c] for c in columns), *live.get(i, (0, 0))) for i in touched}
     return finals, ledger, payments
+
+
+def activity_entries(root: str) -> set:
+    """(seq, user, action, module, entity type, entity id) of every accepted change and posted activity, without payments."""
+    found = set()
+    invoices = {i["id"] for i in load(root, "invoices")}
+    expenses = {e["id"] for e in load(root, "internal_expenses")}
+    targets = {"INVOICE": set(invoices), "EXPENSE": expenses, "QUOTATION": {q["id"] for q in load(root, "quotations")}}
+    for r in all_requests(root, ["api_requests"]):
+        b, call, seq, user = body(r), (r["method"], r["route"]), r["seq"], r["user_id"]
+        t = (r["target_id"] or "").strip()
+        target = int(t) if re.fullmatch(r"[+-]?[0-9]+", t) else None
+
+        def shares():
+            given = b.get("allocations")
+            given = given if isinstance(given, list) else []
+            return [(text(s.get("division")), text(s.get("percentage"))) for s in given]
+
+        def whole(parts):
+            try:
+                return sum(Decimal(p) for _, p in parts) == 100 and len({d for d, _ in parts}) == len(parts)
+            except (InvalidOperation, TypeError):
+                return False
+
+        if call == ("POST", "/api/invoices"):
+            client, total = (text(b.get("client_id")) or "").strip(), money(b.get("total_amount"))
+            if re.fullmatch(r"[+-]?[0-9]+", client) and text(b.get("invoice_date")) and text(b.get("due_date")) and total:
+                found.add((seq, user, "CREATE_INVOICE", "INVOICE", None, None))
+        elif call == ("DELETE", "/api/invoices/:id") and target in invoices:
+            invoices.remove(target)
+            found.add((seq, user, "DELETE_INVOICE", "INVOICE", None, None))
+        elif call == ("POST", "/api/v1/expenses"):
+            total, split = money(b.get("totalAmount")), text(b.get("allocationType")) != "SMART" or whole(shares())
+            allowed = r["role"] != "CLIENT" and (r["role"] != "PROJECT_MANAGER" or b.get("expenseType") == "project")
+            if allowed and text(b.get("category")) and total is not None and total > 0 and split:
+                found.add((seq, user, "CREATE_EXPENSE", "EXPENSE", "EXPENSE", str(seq)))
+        elif r["method"] == "PUT" and r["route"] in ("/api/v1/expenses/:expenseId/approve", "/api/v1/expenses/:expenseId/reject"):
+            approve = r["route"].endswith("approve")
+            if r["role"] in ("ADMIN", "SUPER_ADMIN") and target in expenses and not (approve and shares() and not whole(shares())):
+                found.add((seq, user, "APPROVE_EXPENSE" if approve else "REJECT_EXPENSE", "EXPENSE", "EXPENSE", str(target)))
+        elif call == ("POST", "/api/approvals/process"):
+            kind, status, entity = text(b.get("entityType")), text(b.get("status")), (text(b.get("entityId")) or "").strip()
+            if status is not None and re.fullmatch(r"[+-]?[0-9]+", entity) and int(entity) in targets.get(kind, ()):
+                found.add((seq, user, f"DECISION_{status}", "APPROVAL", kind, str(int(entity))))
+        elif call == ("POST", "/api/activities") and text(b.get("action")) and text(b.get("module")):
+            found.add((seq, user, text(b["action"]), text(b["module"]), None, None))
+    return found

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import Counter
 from decimal import Decimal
@@ -87,3 +88,17 @@ def test_stopped_run_is_repeated_without_applying_a_request_twice(spark, data_ro
     # Nothing is left to apply.
     assert advance(erp.api_requests).isEmpty()
     assert snapshots.latest_snapshot(spark, store) == last
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_change_activity_log_matches_replay(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    rows = [tuple(r) for r in money.change_activity_log(spark, root).select("seq", "user_id", "action", "module", "entity_type", "entity_id", "details").collect()]
+    assert len({r[0] for r in rows}) == len(rows)
+    assert all(isinstance(json.loads(r[6]), dict) for r in rows if r[4])
+    on_payments = {r[:6] for r in rows if r[3] == "CREDIT_CONTROL" and r[4]}
+    assert {r[:6] for r in rows} - on_payments == replay.activity_entries(root)
+
+    _, ledger, _ = replay.receivables(root, ["api_requests", "payment_corrections"])
+    actions = {"PAYMENT": "CREATE_PAYMENT", "CREDIT_PAYMENT": "PAYMENT_RECORDED", "PAYMENT_REVERSAL": "DELETE_PAYMENT", "PAYMENT_UPDATED": "UPDATE_PAYMENT"}
+    assert {(r[0], r[2], r[5]) for r in on_payments} == {(seq, actions[kind], ref) for seq, kind, ref, *_ in ledger if kind in actions}
