@@ -86,16 +86,15 @@ def word_runs(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     sizes = pc.binary_length(distinct).to_numpy() + 1
     sums = np.fromiter(map(crc32, distinct.to_pylist()), np.int64, len(distinct))
     after_space = _appended(np.full(len(sums), crc32(b" ")), sizes - 1) ^ sums
-    run = word
+    run, places, starts = word, np.arange(len(word)), owners
     for length in range(1, LONGEST_RUN + 1):
-        yield (sums % BUCKETS)[run], owners[: len(run)] if length == 1 else starts
-        if length == LONGEST_RUN or not len(run):
-            continue
+        yield (sums % BUCKETS)[run], starts
+        if length == LONGEST_RUN:
+            return
         # Runs and the words after them; a pair counts only if it lies in one text.
-        first = np.arange(len(word)) if length == 1 else places
-        follows = first + length < len(word)
-        follows[follows] = owners[first[follows]] == owners[first[follows] + length]
-        places, run = first[follows], run[follows]
+        follows = places + length < len(word)
+        follows[follows] = owners[places[follows]] == owners[places[follows] + length]
+        places, run = places[follows], run[follows]
         starts = owners[places]
         run, pairs = _encoded(run * len(distinct) + word[places + length])
         heads, lasts = np.divmod(pairs, max(len(distinct), 1))
