@@ -41,6 +41,7 @@ class Phrases(NamedTuple):
     words: np.ndarray
     lengths: np.ndarray
     items: np.ndarray
+    named: np.ndarray
 
 
 class Index(NamedTuple):
@@ -68,7 +69,7 @@ def _phrase_blocks(items: DataFrame, width: int, size: int) -> Iterator[Phrases]
         words = np.zeros((len(block), width), np.int32)
         for row, (_, phrase) in enumerate(block):
             words[row, : len(phrase)] = [numbers.setdefault(w, len(numbers) + 1) for w in phrase]
-        yield Phrases(numbers, words, np.array([len(p) for _, p in block]), np.array([-1 if i is None else i for i, _ in block], np.int64))
+        yield Phrases(numbers, words, np.array([len(p) for _, p in block]), np.array([i or 0 for i, _ in block], np.int64), np.array([i is not None for i, _ in block]))
 
 
 def _index(texts: pa.Array, numbers: dict[bytes, int], gap: int) -> Index:
@@ -151,7 +152,7 @@ def _searcher(phrases: Phrases, near: int):
         doc_of = lambda at: np.searchsorted(index.begins, at, "right") - 1
 
         def items(rows: np.ndarray, at: np.ndarray) -> pa.ListArray:
-            named = phrases.items[rows] >= 0
+            named = phrases.named[rows]
             pairs = np.unique(np.stack([doc_of(at[named]), phrases.items[rows[named]]]), axis=1)
             return _lists(pairs[0], pa.array(pairs[1], pa.int64()), len(texts))
 
@@ -201,7 +202,7 @@ def with_overlap(
     """
     found = [_searcher(block, near_words)(F.col("text").cast("binary")) for block in _phrase_blocks(items, phrase_words, phrases_per_block)]
     if not found:
-        none = Phrases({}, np.zeros((0, phrase_words), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        none = Phrases({}, np.zeros((0, phrase_words), np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool))
         found = [_searcher(none, near_words)(F.col("text").cast("binary"))]
     if len(found) == 1:
         return docs.withColumn(name, found[0])
@@ -221,8 +222,12 @@ def is_contaminated(overlap: Column) -> Column:
 
 
 def without_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``docs`` without the documents that repeat test items; all columns stay as they are."""
-    return with_overlap(docs, items, "_overlap").filter(~is_contaminated(F.col("_overlap"))).drop("_overlap")
+    """``docs`` without the documents that repeat test items; all columns stay as they are.
+
+    NULL and empty texts repeat nothing and stay, and equal rows stay or go together.
+    """
+    marked = with_overlap(docs.select(F.struct("*").alias("row"), "text"), items, "overlap")
+    return marked.filter(~is_contaminated(F.col("overlap"))).select("row.*")
 
 
 def overlap_report(docs: DataFrame, items: DataFrame) -> DataFrame:

@@ -51,18 +51,18 @@ def without_widespread_lines(docs: DataFrame, most_sites: int = MOST_SITES) -> D
     NULL text stays NULL.  Rows without a source lose lines too, but don't count
     as a site.  Blank lines stay.  An existing ``lines_removed`` is replaced.
     """
-    held = docs.select(F.xxhash64("text").alias("_text_key"), F.explode(_line_keys(F.col("text"))).alias("line"))
-    drops = held.join(widespread_lines(docs, most_sites), "line", "left_semi").groupBy("_text_key").agg(F.collect_set("line").alias("_drop"))
+    held = docs.select(F.xxhash64("text").alias("text_key"), F.explode(_line_keys(F.col("text"))).alias("line"))
+    drops = held.join(widespread_lines(docs, most_sites), "line", "left_semi").groupBy("text_key").agg(F.collect_set("line").alias("drop"))
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("_drop", _line_key(line)), F.lit(False)))
-    others = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "lines_removed")]
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("drop", _line_key(line)), F.lit(False)))
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("text", "lines_removed")))
     return (
-        docs.withColumn("_text_key", F.xxhash64("text"))
-        .join(drops, "_text_key", "left")
-        .withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
+        docs.select(others.alias("row"), "text", F.xxhash64("text").alias("text_key"))
+        .join(drops, "text_key", "left")
+        .withColumn("kept", F.when(F.col("drop").isNotNull(), kept))
         .select(
-            *others,
-            F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n")).alias("text"),
-            F.when(F.col("_drop").isNull(), 0).otherwise(F.size(lines) - F.size("_kept")).cast("bigint").alias("lines_removed"),
+            "row.*",
+            F.when(F.col("drop").isNull(), F.col("text")).otherwise(F.array_join("kept", "\n")).alias("text"),
+            F.when(F.col("drop").isNull(), 0).otherwise(F.size(lines) - F.size("kept")).cast("bigint").alias("lines_removed"),
         )
     )

@@ -26,7 +26,7 @@ def speaker_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART, system
     * ``conv_id``, ``speaker`` and ``part``: conversations of more than
       ``turns_per_part`` turns continue in further parts,
     * ``messages``: role (assistant, user or system), name and content in order,
-    * ``rendered``: the messages as one text,
+    * ``rendered``: the messages as one text, in which ``<|`` of a message reads ``<||``,
     * ``trained``: the stretches (start, length), in characters of ``rendered``,
       that the assistant wrote.
 
@@ -48,7 +48,10 @@ def speaker_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART, system
 
     role = lambda m: F.when(m["speaker"].isin(*system_speakers), "system").when(m["speaker"] == F.col("viewer"), "assistant").otherwise("user")
     messages = F.transform("said", lambda m: F.struct(role(m).alias("role"), m["speaker"].alias("name"), m["text"].alias("content")))
-    opening = lambda m: F.concat(F.lit("<|"), m["role"], F.when(m["role"] == "user", F.concat(F.lit(" name="), m["name"])).otherwise(""), F.lit("|>\n"))
+    # No text or name can pass for a marker: "<|" is written with a second bar, and names keep neither bars nor white space.
+    plain_name = lambda m: F.regexp_replace(m["name"], r"[<|>\s]+", "_")
+    opening = lambda m: F.concat(F.lit("<|"), m["role"], F.when(m["role"] == "user", F.concat(F.lit(" name="), plain_name(m))).otherwise(""), F.lit("|>\n"))
+    content = lambda m: F.replace(m["content"], F.lit("<|"), F.lit("<||"))
     closing = "<|end|>\n"
     views = views.select("conv_id", F.col("viewer").alias("speaker"), "part", messages.alias("messages"))
 
@@ -57,13 +60,13 @@ def speaker_views(turns: DataFrame, turns_per_part: int = TURNS_PER_PART, system
         "messages",
         F.struct(F.lit(0).alias("at"), none.alias("spans")),
         lambda done, m: F.struct(
-            (done["at"] + F.length(opening(m)) + F.length(m["content"]) + len(closing)).alias("at"),
+            (done["at"] + F.length(opening(m)) + F.length(content(m)) + len(closing)).alias("at"),
             F.when(
                 m["role"] == "assistant",
-                F.concat(done["spans"], F.array(F.struct((done["at"] + F.length(opening(m))).alias("start"), F.length(m["content"]).alias("length")))),
+                F.concat(done["spans"], F.array(F.struct((done["at"] + F.length(opening(m))).alias("start"), F.length(content(m)).alias("length")))),
             ).otherwise(done["spans"]).alias("spans"),
         ),
         lambda done: done["spans"],
     )
-    rendered = F.array_join(F.transform("messages", lambda m: F.concat(opening(m), m["content"], F.lit(closing))), "")
+    rendered = F.array_join(F.transform("messages", lambda m: F.concat(opening(m), content(m), F.lit(closing))), "")
     return views.select("conv_id", "speaker", "part", "messages", rendered.alias("rendered"), spans.alias("trained"))

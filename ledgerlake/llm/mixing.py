@@ -23,6 +23,8 @@ LARGEST_MEAN = 16.0
 # Up to so many sources, the table of rates is sent to every task.
 MOST_SENT_SOURCES = 100_000
 _CHANCES = 80
+# Very frequent copies are drawn in rows of so many numbers each, so that no row has to hold all copies of a document.
+_DRAWS_PER_ROW = 1_000
 
 
 def _cumulative(mean: Column) -> Column:
@@ -62,27 +64,30 @@ def source_rates(docs: DataFrame, targets: Mapping[str, float] | None = None) ->
 def mix(docs: DataFrame, targets: Mapping[str, float] | None = None, seed: int = 0) -> DataFrame:
     """``docs`` with every document repeated to bring its source to its target share, in random order.
 
-    All columns are returned unchanged; a document may occur several times or
-    not at all.  Rows that are equal in doc_id and text occur equally often.
+    All columns are returned unchanged, whatever their names; a document may
+    occur several times or not at all.  Rows that are equal in doc_id and text
+    occur equally often.
     """
     draws = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_MEAN)).cast("int")
     rates = checkpointed(
-        source_rates(docs, targets).select(F.col("source").alias("_source"), draws.alias("_draws"), _cumulative(F.col("rate") / draws).alias("_upto"))
+        source_rates(docs, targets).select("source", draws.alias("draws"), _cumulative(F.col("rate") / draws).alias("upto"))
     )
     if rates.count() <= MOST_SENT_SOURCES:
         rates = F.broadcast(rates)
-    chance = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "doc_id", "text"), 11) / F.lit(float(1 << 53))
+    chance = lambda i: F.shiftrightunsigned(F.xxhash64(F.lit(seed), i, "row.doc_id", "row.text"), 11) / F.lit(float(1 << 53))
     count = F.aggregate(
-        F.sequence(F.lit(1), F.col("_draws")), F.lit(0),
-        lambda n, i: n + F.aggregate(F.array(chance(i)), F.lit(0), lambda _, u: F.size(F.filter("_upto", lambda p: p <= u))),
+        F.sequence(F.col("first"), F.least("draws", F.col("first") + (_DRAWS_PER_ROW - 1))), F.lit(0),
+        lambda n, i: n + F.aggregate(F.array(chance(i)), F.lit(0), lambda _, u: F.size(F.filter("upto", lambda p: p <= u))),
     )
-    names = [F.col(f"`{c}`") for c in docs.columns]
+    # The input row travels as one value, so its columns cannot meet those added here.
     repeated = (
-        docs.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-        .withColumn("_count", count)
-        .filter("_count > 0")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_count"))))
+        docs.select(F.struct("*").alias("row"))
+        .join(rates, F.col("row.source").eqNullSafe(F.col("source")))
+        .withColumn("first", F.explode(F.sequence(F.lit(1), F.col("draws"), F.lit(_DRAWS_PER_ROW))))
+        .withColumn("count", count)
+        .filter("count > 0")
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("count"))))
     )
-    place = F.xxhash64(F.lit(seed), F.lit("place"), "_copy", "doc_id", "text")
-    shuffled = repeated.select(*names, place.alias("_place"))
-    return shuffled.repartition("_place").sortWithinPartitions("_place").select(*names)
+    place = F.xxhash64(F.lit(seed), F.lit("place"), "first", "copy", "row.doc_id", "row.text")
+    shuffled = repeated.select("row", place.alias("place"))
+    return shuffled.repartition("place").sortWithinPartitions("place").select("row.*")

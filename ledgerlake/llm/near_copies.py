@@ -164,8 +164,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     All columns are returned unchanged.  Of rows that are equal in doc_id and
     text, one stays.
     """
-    order = F.struct(F.col("doc_id").isNull().alias("_no_id"), F.coalesce("doc_id", F.lit(0)).cast("bigint").alias("_id"), F.col("text_key").alias("_text_key"))
-    chosen = _grouped(docs, shingle_words).groupBy("root").agg(F.min(order).alias("k")).select("k.*")
-    marked = docs.withColumns({"_no_id": F.col("doc_id").isNull(), "_id": F.coalesce("doc_id", F.lit(0)).cast("bigint"), "_text_key": F.xxhash64("text")})
-    keys = ["_id", "_text_key", "_no_id"]
-    return marked.join(chosen, keys, "left_semi").dropDuplicates(keys).select(*(F.col(f"`{c}`") for c in docs.columns))
+    key = lambda doc_id, text_key: F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), text_key.alias("text_key")).alias("key")
+    chosen = _grouped(docs, shingle_words).groupBy("root").agg(F.min(key(F.col("doc_id"), F.col("text_key"))).alias("key")).select("key")
+    rows = docs.select(F.struct("*").alias("row"), key(F.col("doc_id"), F.xxhash64("text")))
+    return rows.join(chosen, "key", "left_semi").dropDuplicates(["key"]).select("row.*")

@@ -9,6 +9,7 @@ but for one, and a change in the number of shards moves few others.
 from __future__ import annotations
 
 import hashlib
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +22,8 @@ def lookup_table(shards: int, slots: int = TABLE_SLOTS) -> list[int]:
     """The shard of each slot; ``slots`` must be a prime above the number of shards."""
     if not 0 < shards < slots:
         raise ValueError(f"{shards} shards do not fit {slots} slots")
+    if any(slots % n == 0 for n in range(2, isqrt(slots) + 1)):
+        raise ValueError(f"the number of slots must be a prime, and {slots} is none")
 
     def number(shard: int, purpose: str) -> int:
         return int.from_bytes(hashlib.blake2b(f"{purpose} {shard}".encode(), digest_size=8).digest())
@@ -44,11 +47,8 @@ def with_shard(docs: DataFrame, shards: int = SHARDS, slots: int = TABLE_SLOTS)
     ``slots`` rows at any size of ``docs`` and is sent to every task.
     """
     table = ",".join(map(str, lookup_table(shards, slots)))
-    places = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit(table), ",")).alias("_slot", "_shard"))
+    places = docs.sparkSession.range(1).select(F.posexplode(F.split(F.lit(table), ",")).alias("slot", "place"))
     key = F.when(F.col("doc_id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("doc_id"))
-    kept = [c for c in docs.columns if c.lower() != "shard"]
-    return (
-        docs.withColumn("_slot", F.pmod(key, F.lit(slots)).cast("int"))
-        .join(F.broadcast(places), "_slot")
-        .select(*(F.col(f"`{c}`") for c in kept), F.col("_shard").cast("int").alias("shard"))
-    )
+    kept = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c.lower() != "shard"))
+    placed = docs.select(kept.alias("row"), F.pmod(key, F.lit(slots)).cast("int").alias("slot")).join(F.broadcast(places), "slot")
+    return placed.select("row.*", F.col("place").cast("int").alias("shard"))

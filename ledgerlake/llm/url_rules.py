@@ -22,8 +22,6 @@ MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.6
 # Fewer pages than this prove no rule, however small the share in ``MIN_SUPPORT``.
 MIN_PAGES = 30
-# Rules are mined from this many parts of a labelled URL, as combinations double with each further part.
-MINED_PARTS = 24
 
 
 class HostRule(NamedTuple):
@@ -77,15 +75,23 @@ def _fitting(parts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
-def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE, mined_parts: int = MINED_PARTS) -> DataFrame:
+def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """Rules (rule, parts, confidence) for combinations of parts that mostly unwanted pages have.
 
-    ``labelled`` has ``parts`` and ``unwanted``.  The first ``mined_parts`` parts
-    of each URL teach rules; matching uses all of them.  A rule is left out if
-    some of its parts alone make a rule that is at least as sure.
+    ``labelled`` has ``parts`` and ``unwanted``.  All parts of a URL teach rules.
+    Parts that stand in the same URLs throughout, such as the query names of one
+    form, say the same and are mined as one, as combinations double with each
+    further part.  A rule is left out if some of its parts alone make a rule that
+    is at least as sure.
     """
-    baskets = checkpointed(labelled.filter("unwanted IS NOT NULL").select(F.concat(F.slice("parts", 1, mined_parts), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array())).alias("items")))
-    support = min(1.0, max(min_support, MIN_PAGES / max(1, baskets.count())))
+    known = checkpointed(labelled.filter("unwanted IS NOT NULL").select("parts", "unwanted"))
+    support = min(1.0, max(min_support, MIN_PAGES / max(1, known.count())))
+    urls = F.sum(F.xxhash64("parts").cast("decimal(20,0)"))
+    uses = known.select("parts", F.explode("parts").alias("part")).groupBy("part").agg(F.count(F.lit(1)).alias("n"), urls.alias("urls"))
+    # A part below the support is in no rule, so at most (parts in a URL) / support remain.
+    telling = uses.filter(F.col("n") >= support * known.count()).groupBy("n", "urls").agg(F.min("part").alias("part")).agg(F.collect_list("part").alias("telling"))
+    items = F.concat(F.array_intersect("parts", "telling"), F.when(F.col("unwanted"), F.array(F.lit(UNWANTED))).otherwise(F.array()))
+    baskets = checkpointed(known.crossJoin(F.broadcast(telling)).select(items.alias("items")))
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=min_confidence).fit(baskets)
     found = checkpointed(
         model.associationRules.filter(F.col("consequent") == F.array(F.lit(UNWANTED)))
