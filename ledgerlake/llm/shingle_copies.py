@@ -5,10 +5,10 @@ sets share at least 80 % of their union, and linked texts form groups.
 
 Candidates come from MinHash tables.  A table key needs six equal minimum
 hashes, and many tables are needed to miss nothing.  Instead of computing six
-new hashes for each of 190 tables, 20 half keys of three hashes are computed
-and every pair of half keys serves as one table: 60 hashes instead of 1,140.
-Two texts at exactly 80 % share two half keys or more in all but 1 of 80,000
-cases, and closer texts are missed less often still.
+new hashes for each of 91 tables, 14 half keys of three hashes are computed
+and every pair of half keys serves as one table: 42 hashes instead of 546.
+Two texts at exactly 80 % share two half keys or more in all but 7 of 10,000
+cases, at 85 % in all but 1 of 16,000, and a group usually hangs together by more than one link.
 
 Half keys that only one set has cannot link anything, so pairs are formed
 only of the others; most texts then send nothing further.  Every candidate is
@@ -29,10 +29,11 @@ from ledgerlake.session import checkpointed
 
 SIMILAR_PERCENT = 80
 SHINGLE_WORDS = 2
-HALF_KEYS = 20
+HALF_KEYS = 14
 HASHES_PER_HALF = 3
 # In larger buckets, members are compared with a few of them at a time instead of all with all.
 LARGEST_PAIRED_BUCKET = 16
+FIRST_CENTRES = 4
 
 _FACTORS = np.random.default_rng(42).integers(0, 1 << 63, HALF_KEYS * HASHES_PER_HALF, np.uint64) * np.uint64(2) + np.uint64(1)
 _ROWS_AT_ONCE = 1 << 12
@@ -91,13 +92,13 @@ def _crowded(rows: DataFrame, key: str) -> DataFrame:
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, node, size, in_bucket): the sets that share both halves of a table key."""
+    """(bucket, node, in_bucket): the sets that share both halves of a table key."""
     halves = checkpointed(sets.select("node", F.explode("halves").alias("half")))
     shared = _crowded(halves, "half").groupBy("node").agg(F.collect_set("half").alias("halves")).filter(F.size("halves") > 1)
     first = shared.select("node", "halves", F.explode("halves").alias("one"))
     both = first.select("node", "one", F.explode(F.filter("halves", lambda h: h > F.col("one"))).alias("other"))
     keys = checkpointed(both.select("node", F.xxhash64("one", "other").alias("bucket")))
-    return _crowded(keys, "bucket").join(sets.select("node", F.col("n_shingles").alias("size")), "node")
+    return _crowded(keys, "bucket")
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
@@ -124,34 +125,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
     """Rows (node, root) for every set that is linked with another; root is the same for all sets of a group.
 
-    Small buckets are compared pair by pair.  In a larger one, every member is
-    compared with one member first, then with 4 others, with 16, and so on.
-    A member that was compared with all is done, and members that are already
-    in one group need no comparison.  A bucket is finished once its remaining
-    members are in one group, so a crowd of near copies takes few comparisons,
-    and no link is left out.
+    Small buckets are compared pair by pair.  In a larger one, all members are
+    compared with about 4 of them first, then with 64, and so on.  A member
+    that was compared with all is done, and members that are already in one
+    group need no comparison.  A bucket is finished once its remaining members
+    are in one group, so a crowd of near copies takes few comparisons, and no
+    link is left out.
     """
     members = checkpointed(_buckets(sets))
+    sizes = sets.select("node", F.col("n_shingles").alias("size"))
     hashes = checkpointed(_full_sets(docs, members.select("node").distinct().join(sets.select("node", "text_key"), "node"), shingle_words))
-    members = members.withColumn("root", F.col("node"))
-    links, centres = None, 1
+    links = groups = None
+    centres = FIRST_CENTRES
     while True:
-        slot = F.when(F.col("in_bucket") <= LARGEST_PAIRED_BUCKET, F.col("node")).otherwise(F.pmod(F.xxhash64("node"), F.lit(centres)))
-        chosen = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("node", "size", "root")).alias("c")).select("bucket", "c")
+        # Nodes are hashes, so a low remainder picks members at random, and the same ones in every bucket.
+        chosen = (F.col("in_bucket") <= LARGEST_PAIRED_BUCKET) | (F.pmod("node", F.lit(1 << 30)) * F.col("in_bucket") < centres << 30)
+        rooted = members.join(sizes, "node")
+        rooted = rooted.withColumn("root", F.col("node")) if groups is None else _with_root(rooted, groups)
+        few = rooted.filter(chosen).select("bucket", F.struct("node", "size", "root").alias("c"))
         near_in_size = 100 * F.least("size", "c.size") >= SIMILAR_PERCENT * F.greatest("size", "c.size")
-        pairs = members.join(chosen, "bucket").filter((F.col("root") != F.col("c.root")) & near_in_size)
+        pairs = rooted.join(few, "bucket").filter((F.col("root") != F.col("c.root")) & near_in_size)
         pairs = pairs.select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
         found = checkpointed(_confirmed(pairs, hashes))
-        if links is None or not found.isEmpty():
+        if groups is None or not found.isEmpty():
             links = found if links is None else links.union(found)
             groups = connected_groups(links)
-        left = members.join(chosen.select("bucket", F.col("c.node").alias("node")), ["bucket", "node"], "left_anti").drop("root")
-        left = checkpointed(left.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+        left = _with_root(members.filter(~chosen), groups)
         mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        members = checkpointed(left.join(mixed.select("bucket"), "bucket", "left_semi"))
+        members = checkpointed(left.drop("root").join(mixed.select("bucket"), "bucket", "left_semi"))
         if members.isEmpty():
             return groups
-        centres *= 4
+        centres *= 16
+
+
+def _with_root(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """``nodes`` with the root of their group; a node without links is its own."""
+    return nodes.join(groups, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def shingle_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -172,7 +181,7 @@ def shingle_copy_groups(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) ->
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n_shingles"), F.first("halves").alias("halves"))
     )
     groups = similar_sets(docs, sets, shingle_words)
-    rooted = checkpointed(rows.drop("halves", "text_key").join(groups, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    rooted = checkpointed(_with_root(rows.drop("halves", "text_key"), groups))
     smallest = checkpointed(rooted.filter("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("in_group")))
     grouped = join_counted(rooted, smallest, ["root"], "in_group").select("doc_id", "n_shingles", "component_id")
     alone = rooted.filter("root is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
