@@ -142,21 +142,37 @@ def payment_changing_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def _references_over_time(asked: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Each reference with the stored invoice it means, when that one is deleted, and the created invoice it means otherwise."""
+    stored = resolve_invoice_refs(asked, invoices.where("created_seq IS NULL")).select("reference", F.col("invoice_id").alias("referred"))
+    later = resolve_invoice_refs(asked, invoices.where("created_seq IS NOT NULL")).select("reference", F.col("invoice_id").alias("referred_later"))
+    gone = invoices.where("deleted_seq IS NOT NULL").select(F.col("id").alias("referred"), F.col("deleted_seq").alias("gone"))
+    return stored.join(gone, "referred", "left").join(later, "reference")
+
+
 def replay_payments(requests: DataFrame, invoices: DataFrame, payments: DataFrame) -> DataFrame:
     """One event per payment-changing request, accepted or refused with a reason.
 
     ``delta`` is the change of the invoice's balance, ``amount_before`` and
     ``amount`` are those of the payment (NULL once it is reversed).  Requests
     that name no existing invoice or payment have a NULL invoice_id.
+
+    ``invoices`` may have the columns ``created_seq`` and ``deleted_seq``: an
+    invoice then exists only for requests between the two, NULL meaning always.
     """
     asked = payment_changing_requests(requests)
-    by_reference = resolve_invoice_refs(asked, invoices).select("reference", F.col("invoice_id").alias("referred"))
+    if "created_seq" not in invoices.columns:
+        invoices = invoices.withColumns({"created_seq": F.lit(None).cast("bigint"), "deleted_seq": F.lit(None).cast("bigint")})
+        by_reference = resolve_invoice_refs(asked, invoices).select("reference", F.col("invoice_id").alias("referred"), F.lit(None).cast("bigint").alias("referred_later"), F.lit(None).cast("bigint").alias("gone"))
+    else:
+        by_reference = _references_over_time(asked, invoices)
     direct = F.when(F.col("kind") == "CREDIT_PAYMENT", F.col("invoice_no")).when(F.col("kind") == "STATUS", F.col("target"))
     changes = F.col("kind").isin("REVERSAL", "AMENDMENT")
 
     named = asked.where(changes & F.col("target").isNotNull()).select(F.col("target").alias("payment_id")).distinct()
+    referred = F.when(F.coalesce(F.col("seq") > F.col("gone"), F.lit(False)), F.col("referred_later")).otherwise(F.coalesce("referred", "referred_later"))
     opening = asked.where(~changes).join(by_reference, "reference", "left").select(
-        "*", F.coalesce("referred", direct).alias("of_invoice"), F.when(F.col("kind").isin(*CREATING), F.col("seq")).alias("payment_id")
+        "*", F.coalesce(referred, direct).alias("of_invoice"), F.when(F.col("kind").isin(*CREATING), F.col("seq")).alias("payment_id")
     ).join(named.withColumn("named_later", F.lit(True)), "payment_id", "left")
 
     created = opening.where(F.col("named_later")).select("payment_id", "of_invoice")
@@ -168,9 +184,11 @@ def replay_payments(requests: DataFrame, invoices: DataFrame, payments: DataFram
     changing = asked.where(changes).withColumn("payment_id", F.col("target")).join(known, "payment_id", "left")
 
     states = invoices.select(
-        F.col("id").alias("invoice_id"), "total_amount", "amount_paid", "balance_amount", "client_id", F.col("division").alias("invoice_division")
+        F.col("id").alias("invoice_id"), "total_amount", "amount_paid", "balance_amount", "client_id", F.col("division").alias("invoice_division"),
+        "created_seq", "deleted_seq",
     )
-    staged = opening.unionByName(changing, allowMissingColumns=True).join(states, F.col("of_invoice") == F.col("invoice_id"), "left")
+    exists = F.coalesce(F.col("seq") > F.col("created_seq"), F.lit(True)) & F.coalesce(F.col("seq") < F.col("deleted_seq"), F.lit(True))
+    staged = opening.unionByName(changing, allowMissingColumns=True).join(states, (F.col("of_invoice") == F.col("invoice_id")) & exists, "left")
     owner = F.upper(F.coalesce(blank_to_null("invoice_division"), blank_to_null("body_division"), F.lit(DEFAULT_DIVISION)))
     staged = staged.withColumns({
         "in_division": F.coalesce(F.col("invoice_division") == F.col("user_division"), F.lit(False)),

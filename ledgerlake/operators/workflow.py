@@ -315,6 +315,17 @@ LEAD_SCHEMA = (
 )
 
 
+def stage_refusal(before: str | None, wanted: str | None, has_follow_up: bool) -> str | None:
+    """Why a lead may not move from one stage to another; None if it may."""
+    if before in LEAD_STAGES:
+        following = LEAD_STAGES[LEAD_STAGES.index(before) + 1] if before != LEAD_STAGES[-1] else None
+    else:
+        following = "New"
+    if wanted is None or wanted not in ("Lost", following):
+        return "move_not_allowed"
+    return "no_follow_up" if wanted == "Converted" and not has_follow_up else None
+
+
 def lead_stage_changes(requests: DataFrame, leads: DataFrame) -> DataFrame:
     """PATCH /api/leads/:id/status under the strict stage order, with follow-ups interleaved."""
     changes = requests_for(requests, "PATCH", "/api/leads/:id/status").select(
@@ -339,15 +350,9 @@ def lead_stage_changes(requests: DataFrame, leads: DataFrame) -> DataFrame:
                                                           "status_before": None, "status_after": None, "reason_lost": None}
         before, wanted = state["status"], row["wanted"]
         out = {"seq": row["seq"], "lead_id": int(row["l_id"]), "status_before": before}
-        if before in LEAD_STAGES:
-            nxt = LEAD_STAGES[LEAD_STAGES.index(before) + 1] if before != LEAD_STAGES[-1] else None
-        else:
-            nxt = "New"
-        allowed = wanted is not None and (wanted == "Lost" or wanted == nxt)
-        if allowed and wanted == "Converted" and not state["has_fu"]:
-            return state, {**out, "accepted": False, "reason": "no_follow_up", "status_after": before, "reason_lost": None}
-        if not allowed:
-            return state, {**out, "accepted": False, "reason": "move_not_allowed", "status_after": before, "reason_lost": None}
+        refusal = stage_refusal(before, wanted, state["has_fu"])
+        if refusal:
+            return state, {**out, "accepted": False, "reason": refusal, "status_after": before, "reason_lost": None}
         state = {**state, "status": wanted}
         return state, {**out, "accepted": True, "reason": None, "status_after": wanted, "reason_lost": row["reason_lost"]}
 
@@ -436,7 +441,7 @@ def split_allocations(total: Column, kind: Column, shares: Column, single_divisi
 SHARES = "array<struct<division:string,percentage:string>>"
 
 
-def _body_shares(body: Column) -> Column:
+def body_shares(body: Column) -> Column:
     raw = F.coalesce(F.from_json(F.get_json_object(body, "$.allocations"), SHARES), F.array().cast(SHARES))
     return F.transform(raw, lambda s: F.struct(s["division"].alias("division"), F.trim(s["percentage"]).try_cast("decimal(20,2)").alias("percentage")))
 
@@ -447,7 +452,7 @@ def expense_intake(requests: DataFrame) -> DataFrame:
     total = json_money("body", "totalAmount")
     kind = json_text("body", "allocationType")
     category = json_text("body", "category")
-    allocs, ok = split_allocations(total, kind, _body_shares(F.col("body")), json_text("body", "division"))
+    allocs, ok = split_allocations(total, kind, body_shares(F.col("body")), json_text("body", "division"))
     reason = (
         F.when(F.col("role") == "CLIENT", F.lit("client_not_allowed"))
         .when((F.col("role") == "PROJECT_MANAGER") & ~F.coalesce(json_text("body", "expenseType") == "project", F.lit(False)),
@@ -469,7 +474,7 @@ def expense_intake(requests: DataFrame) -> DataFrame:
     )
 
 
-def _py_split(total: Decimal, kind, shares, division):
+def split_expense(total: Decimal, kind, shares, division):
     """The allocation rule of :func:`split_allocations` for one expense, in Python."""
     def amount(pct: Decimal) -> Decimal:
         return (total * pct / 100).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
@@ -495,7 +500,7 @@ def expense_reallocation(requests: DataFrame, expenses: DataFrame) -> DataFrame:
         "seq", try_long(F.col("target_id")).alias("eid"),
         json_money("body", "totalAmount").alias("new_total"),
         json_text("body", "allocationType").alias("new_type"),
-        F.to_json(_body_shares(F.col("body"))).alias("shares_json"),
+        F.to_json(body_shares(F.col("body"))).alias("shares_json"),
     )
     ex = expenses.select(F.col("id").alias("expense_id"), F.col("total_amount").alias("t0"),
                          F.col("allocation_type").alias("k0"), F.col("division").alias("d0"), "is_deleted")
@@ -513,7 +518,7 @@ def expense_reallocation(requests: DataFrame, expenses: DataFrame) -> DataFrame:
         shares = [(s.get("division"), None if s.get("percentage") is None else Decimal(str(s["percentage"])))
                   for s in json.loads(row["shares_json"] or "[]")]
         out = {"seq": row["seq"], "expense_id": int(row["expense_id"]), "total_amount": total, "allocation_type": kind}
-        split = _py_split(Decimal(total or 0), kind, shares, row["d0"])
+        split = split_expense(Decimal(total or 0), kind, shares, row["d0"])
         if split is None:
             return state, {**out, "accepted": False, "reason": "invalid_split", "allocations": []}
         allocs = [{"division": d, "percentage": p, "amount": a} for d, p, a in split]
@@ -532,7 +537,7 @@ def expense_reallocation(requests: DataFrame, expenses: DataFrame) -> DataFrame:
 def accepted_expense_decisions(requests: DataFrame, expenses: DataFrame) -> DataFrame:
     """The approve and reject requests that take effect, with the new split if one is given."""
     reqs = requests_for(requests, "PUT", ("/api/v1/expenses/:expenseId/approve", "/api/v1/expenses/:expenseId/reject")).select(
-        "seq", "role", "route", try_long(F.col("target_id")).alias("eid"), _body_shares(F.col("body")).alias("shares")
+        "seq", "role", "route", try_long(F.col("target_id")).alias("eid"), body_shares(F.col("body")).alias("shares")
     )
     ex = expenses.select(F.col("id").alias("expense_id"), "total_amount", "allocations")
     staged = reqs.join(ex, F.col("eid") == F.col("expense_id"))
