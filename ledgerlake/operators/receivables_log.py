@@ -23,6 +23,7 @@ from ledgerlake.functions.columns import MONEY, MONEY_SUM, blank_to_null, first_
 from ledgerlake.functions.folds import exact_fold, last_by
 from ledgerlake.operators.identity import resolve_invoice_refs
 from ledgerlake.operators.payments import CENT, DEFAULT_DIVISION, ZERO, _status, with_credit_approval
+from ledgerlake.session import checkpointed
 
 # Kind of change by method and route of the request.
 ROUTES = {
@@ -160,7 +161,7 @@ def replay_payments(requests: DataFrame, invoices: DataFrame, payments: DataFram
     ``invoices`` may have the columns ``created_seq`` and ``deleted_seq``: an
     invoice then exists only for requests between the two, NULL meaning always.
     """
-    asked = payment_changing_requests(requests)
+    asked = checkpointed(payment_changing_requests(requests))
     if "created_seq" not in invoices.columns:
         invoices = invoices.withColumns({"created_seq": F.lit(None).cast("bigint"), "deleted_seq": F.lit(None).cast("bigint")})
         by_reference = resolve_invoice_refs(asked, invoices).select("reference", F.col("invoice_id").alias("referred"), F.lit(None).cast("bigint").alias("referred_later"), F.lit(None).cast("bigint").alias("gone"))
