@@ -56,3 +56,14 @@ def test_whole_log_matches_replay(spark, data_root, tmp_path, scale):
     refused = {r["seq"] for r in last.table("refused_requests").select("seq").collect()}
     assert refused and not refused & {r["seq"] for r in rows}
     assert last.table("ledger").groupBy("seq").agg({"debit": "sum", "credit": "sum"}).where("`sum(debit)` <> `sum(credit)`").isEmpty()
+
+
+def test_second_run_continues_from_the_published_tables(spark, data_root, tmp_path):
+    root, store = os.path.join(data_root, "odd"), str(tmp_path / "store")
+    middle = int(Tables(spark, root).api_requests.approxQuantile("seq", [0.5], 0.1)[0])
+    advance(spark, root, store, middle)
+    advance(spark, root, store)
+    finals, _ = write_log_replay.replay(root)
+    tables = published(spark, store)
+    for key, (change, *shown, _) in finals.items():
+        assert tables.get(key) == (None if change == "deleted" else tuple(shown)), key
