@@ -22,8 +22,12 @@ from ledgerlake.session import checkpoint_dir
 
 
 def request_stream(spark: SparkSession, path: str, method: str, route: str) -> DataFrame:
-    """One route's requests of the log as a stream, redelivered copies included."""
-    stream = spark.readStream.schema(table_schema("api_requests")).option("maxFilesPerTrigger", 1).parquet(path)
+    """One route's requests of the log as a stream, redelivered copies included.
+
+    All files that wait when a batch begins belong to it.  Catching up with a
+    long log so costs one batch, and the order of its files does not matter.
+    """
+    stream = spark.readStream.schema(table_schema("api_requests")).parquet(path)
     return stream.where((F.col("method") == method) & (F.col("route") == route))
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -9,6 +10,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from ledgerlake.plans import money, requests, streams
+from ledgerlake.sources.schemas import table_schema
 from ledgerlake.sources.tables import read_table
 from ledgerlake.streaming import jobs
 
@@ -87,3 +89,23 @@ def test_log_in_a_folder_without_payments(spark, small):
     read_table(spark, small, "invoices").write.parquet(f"{root}/invoices.parquet")
     assert streams.stream_invoice_balances(spark, root).count() == 0
     assert streams.stream_activity_log(spark, root).count() == requests.activity_log_build(spark, small).count() > 0
+
+
+def _backlog(spark, route: str, days_and_bodies: list[tuple[int, str]]) -> str:
+    """A log made up for the test: one request per file, the newest request in the oldest file."""
+    folder = tempfile.mkdtemp(prefix="ledgerlake-log-")
+    for n, (day, body) in enumerate(days_and_bodies):
+        row = {"request_id": f"r{day}", "seq": day, "received_at": dt.datetime(2026, 10, day), "user_id": 1, "method": "POST", "route": route, "body": body}
+        schema = table_schema("api_requests")
+        spark.createDataFrame([tuple(row.get(c) for c in schema.names)], schema).coalesce(1).write.parquet(f"{folder}/written-{n}")
+        (name,) = (name for name in os.listdir(f"{folder}/written-{n}") if name.endswith(".parquet"))
+        shutil.copy(f"{folder}/written-{n}/{name}", f"{folder}/log-{n}.parquet")
+        os.utime(f"{folder}/log-{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    return f"{folder}/log-*.parquet"
+
+
+def test_waiting_activities_are_kept_whatever_the_order_of_files(spark):
+    log = _backlog(spark, "/api/activities", [(day, '{"action": "VIEW", "module": "Leads"}') for day in (30, 20, 1)])
+    base = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    rows = jobs.run_activity_stream(spark, log, f"{base}/sink", f"{base}/ckpt", "7 days")
+    assert sorted(r["seq"] for r in rows.collect()) == [1, 20, 30]
