@@ -79,11 +79,14 @@ def run_invoice_balance_stream(spark: SparkSession, requests_path: str, invoices
             "inv_id", "total_amount", F.when(known, F.col("s_paid")).otherwise(F.col("amount_paid")).alias("amount_paid"),
             F.when(known, F.col("s_balance")).otherwise(F.col("balance_amount")).alias("balance_amount"), "inv_division",
         )
-        outcomes = pay.apply_payment_requests(pay.payment_requests(batch), states, invoices).where(F.col("invoice_id").isNotNull()).persist()
+        # Several joins read the requests; the stream's own steps before them should run once.
+        arrived = pay.payment_requests(batch).persist()
+        outcomes = pay.apply_payment_requests(arrived, states, invoices).where(F.col("invoice_id").isNotNull()).persist()
         outcomes.where("accepted").select(F.col("seq").alias("id"), "invoice_id", "amount", "division").write.parquet(part("payments", batch_id))
         pay.ledger_rows(outcomes, "PAYMENT", invoices).write.parquet(part("ledger", batch_id))
         _next_state(prior, outcomes, invoices).write.parquet(part("state", batch_id))
         outcomes.unpersist()
+        arrived.unpersist()
 
     payments = request_stream(spark, requests_path, "POST", "/api/payments").dropDuplicates(["request_id"])
     query = payments.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -104,6 +105,17 @@ def _backlog(spark, route: str, days_and_bodies: list[tuple[int, str]]) -> str:
     return f"{folder}/log-*.parquet"
 
 
+def test_waiting_payments_are_applied_together_in_order(spark):
+    log = _backlog(spark, "/api/payments", [(3, '{"invoice_id": 7, "amount": 70}'), (2, '{"invoice_id": 7, "amount": 60}'), (1, '{"invoice_id": 7, "amount": 30}')])
+    schema = table_schema("invoices")
+    invoice = {"id": 7, "invoice_number": "INV-7", "total_amount": Decimal(100), "amount_paid": Decimal(0), "balance_amount": Decimal(100), "status": "UNPAID"}
+    invoices = spark.createDataFrame([tuple(invoice.get(c) for c in schema.names)], schema)
+    base = tempfile.mkdtemp(prefix="ledgerlake-stream-")
+    states = jobs.run_invoice_balance_stream(spark, log, invoices, f"{base}/out", f"{base}/ckpt")
+    assert [tuple(r) for r in states.collect()] == [(7, Decimal(90), Decimal(10), "PARTIAL", 2, 1)]
+    assert jobs.published(spark, f"{base}/out", "payments").select("batch").distinct().count() == 1
+
+
 def test_waiting_activities_are_kept_whatever_the_order_of_files(spark):
     log = _backlog(spark, "/api/activities", [(day, '{"action": "VIEW", "module": "Leads"}') for day in (30, 20, 1)])
     base = tempfile.mkdtemp(prefix="ledgerlake-stream-")
