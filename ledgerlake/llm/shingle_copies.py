@@ -11,15 +11,22 @@ Two texts at exactly 80 % share two half keys or more in all but 7 of 10,000
 cases, at 85 % in all but 1 of 16,000, and a group usually hangs together by more than one link.
 
 Half keys that only one set has cannot link anything, so pairs are formed
-only of the others; most texts then send nothing further.  Every candidate is
+only of the others; most texts then send nothing further.  Every link is
 confirmed on the whole sets.
+
+A text that was copied with many small changes gives thousands of sets that
+share table keys although most pairs stay below 80 %.  Their whole sets are
+not brought together.  Each set has a row of parity bits, one for every value
+of a hash modulo 512, and two sets differ in at least as many shingles as
+their rows differ in bits.  Pairs that differ in too many bits are surely not
+linked and end inside the join that finds them.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -33,7 +40,8 @@ HALF_KEYS = 14
 HASHES_PER_HALF = 3
 # In larger buckets, members are compared with a few of them at a time instead of all with all.
 LARGEST_PAIRED_BUCKET = 16
-FIRST_CENTRES = 4
+FIRST_CENTRES = 16
+PARITY_BITS = 512
 
 _FACTORS = np.random.default_rng(42).integers(0, 1 << 63, HALF_KEYS * HASHES_PER_HALF, np.uint64) * np.uint64(2) + np.uint64(1)
 _ROWS_AT_ONCE = 1 << 12
@@ -63,6 +71,12 @@ def half_keys(hashes: np.ndarray) -> list[int]:
     return [_signed(xxh64_intdigest(three.tobytes(), place)) for place, three in enumerate(least.reshape(HALF_KEYS, HASHES_PER_HALF))]
 
 
+def parities(hashes: np.ndarray) -> list[int]:
+    """For each value of a hash modulo ``PARITY_BITS``, whether an odd number of the set's hashes has it; 64 to an integer."""
+    odd = np.bincount((hashes % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
@@ -85,33 +99,42 @@ def _sketched(docs: DataFrame, shingle_words: int) -> DataFrame:
     return docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketch(F.col("text").cast("binary")).alias("s")).select("doc_id", "text_key", "s.*")
 
 
-def _crowded(rows: DataFrame, key: str) -> DataFrame:
-    """``rows`` whose ``key`` occurs again, with the number ``in_bucket`` of rows that have it."""
-    counts = checkpointed(rows.groupBy(key).agg(F.count(F.lit(1)).alias("in_bucket")).filter("in_bucket > 1"))
+def _crowded(rows: DataFrame, key: str, *more: Column) -> DataFrame:
+    """``rows`` whose ``key`` occurs again, with the number ``in_bucket`` of rows that have it and ``more`` aggregates of them."""
+    counts = checkpointed(rows.groupBy(key).agg(F.count(F.lit(1)).alias("in_bucket"), *more).filter("in_bucket > 1"))
     return join_counted(rows, counts, [key], "in_bucket")
 
 
 def _buckets(sets: DataFrame) -> DataFrame:
-    """(bucket, node, in_bucket): the sets that share both halves of a table key."""
+    """(bucket, node, in_bucket, lowest): the sets that share both halves of a table key, and the lowest node among them."""
     halves = checkpointed(sets.select("node", F.explode("halves").alias("half")))
     shared = _crowded(halves, "half").groupBy("node").agg(F.collect_set("half").alias("halves")).filter(F.size("halves") > 1)
     first = shared.select("node", "halves", F.explode("halves").alias("one"))
     both = first.select("node", "one", F.explode(F.filter("halves", lambda h: h > F.col("one"))).alias("other"))
     keys = checkpointed(both.select("node", F.xxhash64("one", "other").alias("bucket")))
-    return _crowded(keys, "bucket")
+    return _crowded(keys, "bucket", F.min("node").alias("lowest"))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, hashes) for the rows (node, text_key) of ``wanted``; texts that are surely not wanted are not shuffled."""
+    """(node, hashes, parities) for the rows (node, text_key) of ``wanted``; texts that are surely not wanted are not shuffled."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("hashes array<bigint>, parities array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
-        return pa.array((shingle_set(t.as_py(), shingle_words).view(np.int64) for t in texts), pa.list_(pa.int64()))
+        sets = [shingle_set(t.as_py(), shingle_words) for t in texts]
+        columns = [s.view(np.int64) for s in sets], map(parities, sets)
+        return pa.StructArray.from_arrays([pa.array(c, pa.list_(pa.int64())) for c in columns], ["hashes", "parities"])
 
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
     likely = with_screen(texts, "text_key", bitmap(wanted, "text_key"), "likely").filter("likely").drop("likely")
     once = likely.dropDuplicates(["text_key"]).join(wanted, "text_key")
-    return once.select("node", hashed(F.col("text").cast("binary")).alias("hashes"))
+    return once.select("node", hashed(F.col("text").cast("binary")).alias("s")).select("node", "s.*")
+
+
+def _may_be_similar(one: str, other: str) -> Column:
+    """False only if two sets, structs of ``size`` and ``parities``, surely differ in too many shingles."""
+    differing = [F.bit_count(F.col(f"{one}.parities")[i].bitwiseXOR(F.col(f"{other}.parities")[i])) for i in range(PARITY_BITS // 64)]
+    apart = F.greatest(F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")), sum(differing[1:], differing[0]))
+    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col(f"{one}.size") + F.col(f"{other}.size"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,37 +148,42 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
     """Rows (node, root) for every set that is linked with another; root is the same for all sets of a group.
 
-    Small buckets are compared pair by pair.  In a larger one, all members are
-    compared with about 4 of them first, then with 64, and so on.  A member
-    that was compared with all is done, and members that are already in one
-    group need no comparison.  A bucket is finished once its remaining members
-    are in one group, so a crowd of near copies takes few comparisons, and no
-    link is left out.
+    First, every member of a bucket is compared with the lowest one, which
+    brings most copies of one text into one group.  Then small buckets are
+    compared pair by pair.  In a larger one, all members are compared with
+    about 16 of them, then with 4096, and so on.  A member that was compared with
+    all is done, and members that are already in one group need no comparison.
+    A bucket is finished once its remaining members are in one group.  No link
+    is left out.
     """
     members = checkpointed(_buckets(sets))
-    sizes = sets.select("node", F.col("n_shingles").alias("size"))
     hashes = checkpointed(_full_sets(docs, members.select("node").distinct().join(sets.select("node", "text_key"), "node"), shingle_words))
-    links = groups = None
+    screens = hashes.select("node", F.struct(F.size("hashes").alias("size"), "parities").alias("screen"))
+    links = checkpointed(_confirmed(members.filter("node <> lowest").select(F.col("lowest").alias("a"), F.col("node").alias("b")).distinct(), hashes))
+    groups = connected_groups(links)
+    members = _in_mixed_buckets(members.drop("lowest"), groups)
     centres = FIRST_CENTRES
-    while True:
+    while not members.isEmpty():
         # Nodes are hashes, so a low remainder picks members at random, and the same ones in every bucket.
         chosen = (F.col("in_bucket") <= LARGEST_PAIRED_BUCKET) | (F.pmod("node", F.lit(1 << 30)) * F.col("in_bucket") < centres << 30)
-        rooted = members.join(sizes, "node")
-        rooted = rooted.withColumn("root", F.col("node")) if groups is None else _with_root(rooted, groups)
-        few = rooted.filter(chosen).select("bucket", F.struct("node", "size", "root").alias("c"))
-        near_in_size = 100 * F.least("size", "c.size") >= SIMILAR_PERCENT * F.greatest("size", "c.size")
-        pairs = rooted.join(few, "bucket").filter((F.col("root") != F.col("c.root")) & near_in_size)
-        pairs = pairs.select(F.least("node", "c.node").alias("a"), F.greatest("node", "c.node").alias("b")).distinct()
+        rooted = members.join(screens, "node")
+        few = rooted.filter(chosen).select("bucket", F.col("node").alias("centre"), F.col("root").alias("centre_root"), F.col("screen").alias("centre_screen"))
+        pairs = rooted.join(few, (rooted["bucket"] == few["bucket"]) & (F.col("root") != F.col("centre_root")) & _may_be_similar("screen", "centre_screen"))
+        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         found = checkpointed(_confirmed(pairs, hashes))
-        if groups is None or not found.isEmpty():
-            links = found if links is None else links.union(found)
+        if not found.isEmpty():
+            links = links.union(found)
             groups = connected_groups(links)
-        left = _with_root(members.filter(~chosen), groups)
-        mixed = left.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-        members = checkpointed(left.drop("root").join(mixed.select("bucket"), "bucket", "left_semi"))
-        if members.isEmpty():
-            return groups
-        centres *= 16
+        members = _in_mixed_buckets(members.filter(~chosen).drop("root"), groups)
+        centres *= 256
+    return groups
+
+
+def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The ``members``, with their root, of buckets that are not yet within one group."""
+    rooted = _with_root(members, groups)
+    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
+    return checkpointed(rooted.join(mixed.select("bucket"), "bucket", "left_semi"))
 
 
 def _with_root(nodes: DataFrame, groups: DataFrame) -> DataFrame:

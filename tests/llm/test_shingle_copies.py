@@ -2,6 +2,7 @@
 
 import random
 
+from ledgerlake.llm import shingle_copies
 from ledgerlake.llm.shingle_copies import shingle_copy_groups
 
 
@@ -51,3 +52,27 @@ def test_missing_ids_and_empty_tables(spark):
     got = sorted(map(tuple, shingle_copy_groups(docs).collect()), key=str)
     assert got == sorted([(None, 2, 5, False), (5, 2, 5, True), (5, 2, 5, True), (None, 1, None, False), (None, 0, None, False)], key=str)
     assert shingle_copy_groups(docs.limit(0)).count() == 0
+
+
+def test_a_crowd_just_below_the_limit_needs_few_whole_sets(spark, monkeypatch):
+    """Most pairs of these copies share table keys but less than 80 % of their word pairs."""
+    rng = random.Random(5)
+    base = [f"w{n}" for n in range(150)]
+    texts = []
+    for n in range(300):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.choice([3, 11, 13])):
+            copy[place] = f"x{n}-{place}"
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    compared = []
+    confirmed = shingle_copies._confirmed
+
+    def counted(pairs, sets):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets)
+
+    monkeypatch.setattr(shingle_copies, "_confirmed", counted)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in shingle_copy_groups(docs).collect()} == brute_force(rows)
+    assert sum(compared) < 20 * len(rows)
