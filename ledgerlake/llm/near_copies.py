@@ -23,7 +23,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -111,29 +111,21 @@ def connected_groups(links: DataFrame) -> DataFrame:
     """Rows (node, root) for every node of ``links`` (a, b); root is the smallest node that can be reached.
 
     Each pass ties the neighbours of a node to its smallest neighbour, first
-    the larger ones and then the smaller ones, until every group is a star.
+    the larger ones and then the smaller ones, until every group is a star and
+    nothing moves any more.  A pass shuffles the links twice.
     """
-
-    def least(edges: DataFrame) -> DataFrame:
-        return edges.groupBy("u").agg(F.min("v").alias("m"))
-
-    def summary(edges: DataFrame) -> tuple:
-        return tuple(edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first())
-
+    neighbours = Window.partitionBy("u")
     edges = checkpointed(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).filter("a <> b").distinct())
-    before, now = None, summary(edges)
-    while now != before:
+    moving = not edges.isEmpty()
+    while moving:
         both = edges.select(F.explode(F.array(F.struct(F.col("a").alias("u"), F.col("b").alias("v")), F.struct(F.col("b").alias("u"), F.col("a").alias("v")))).alias("e")).select("e.*")
-        large = (
-            both.join(least(both).select("u", F.least("u", "m").alias("m")), "u")
-            .filter("v > u")
-            .select(F.col("v").alias("u"), F.col("m").alias("v"))
-            .distinct()
-        )
-        lower = least(large)
-        small = large.join(lower, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).union(lower.select(F.col("u").alias("a"), F.col("m").alias("b")))
-        edges = checkpointed(small.filter("a <> b").distinct())
-        before, now = now, summary(edges)
+        lowest = both.withColumn("m", F.least("u", F.min("v").over(neighbours))).filter("v > u")
+        large = lowest.select(F.col("v").alias("u"), F.col("m").alias("v"), (F.col("m") < F.col("u")).alias("moved"))
+        # Repeated links meet in one task here, so they are dropped without another shuffle.
+        small = large.withColumn("m", F.min("v").over(neighbours)).groupBy("u", "v", "m").agg(F.max("moved").alias("moved"))
+        stays = F.col("v") == F.col("m")
+        edges = checkpointed(small.select(F.when(stays, F.col("u")).otherwise(F.col("v")).alias("a"), F.col("m").alias("b"), (F.col("moved") | ~stays).alias("moved")))
+        moving = not edges.filter("moved").isEmpty()
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).union(edges.select(F.col("b"), F.col("b")).distinct())
 
 

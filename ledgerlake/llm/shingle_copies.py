@@ -19,14 +19,15 @@ share table keys although most pairs stay below 80 %.  Their whole sets are
 not brought together.  Each set has a row of parity bits, one for every value
 of a hash modulo 512, and two sets differ in at least as many shingles as
 their rows differ in bits.  Pairs that differ in too many bits are surely not
-linked and end inside the join that finds them.
+linked and end inside the join that finds them.  The others leave it once,
+however many table keys they share.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -111,12 +112,12 @@ def _buckets(sets: DataFrame) -> DataFrame:
     shared = _crowded(halves, "half").groupBy("node").agg(F.collect_set("half").alias("halves")).filter(F.size("halves") > 1)
     first = shared.select("node", "halves", F.explode("halves").alias("one"))
     both = first.select("node", "one", F.explode(F.filter("halves", lambda h: h > F.col("one"))).alias("other"))
-    keys = checkpointed(both.select("node", F.xxhash64("one", "other").alias("bucket")))
+    keys = checkpointed(both.select("node", F.xxhash64(F.array("one", "other")).alias("bucket")))
     return _crowded(keys, "bucket", F.min("node").alias("lowest"))
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
-    """(node, hashes, parities) for the rows (node, text_key) of ``wanted``; texts that are surely not wanted are not shuffled."""
+    """(node, halves, hashes, parities) for the rows (node, text_key, halves) of ``wanted``; texts that are surely not wanted are not shuffled."""
 
     @F.arrow_udf("hashes array<bigint>, parities array<bigint>")
     def hashed(texts: pa.Array) -> pa.Array:
@@ -127,14 +128,37 @@ def _full_sets(docs: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFr
     texts = docs.select("text", F.xxhash64("text").alias("text_key"))
     likely = with_screen(texts, "text_key", bitmap(wanted, "text_key"), "likely").filter("likely").drop("likely")
     once = likely.dropDuplicates(["text_key"]).join(wanted, "text_key")
-    return once.select("node", hashed(F.col("text").cast("binary")).alias("s")).select("node", "s.*")
+    return once.select("node", "halves", hashed(F.col("text").cast("binary")).alias("s")).select("node", "halves", "s.*")
 
 
-def _may_be_similar(one: str, other: str) -> Column:
-    """False only if two sets, structs of ``size`` and ``parities``, surely differ in too many shingles."""
-    differing = [F.bit_count(F.col(f"{one}.parities")[i].bitwiseXOR(F.col(f"{other}.parities")[i])) for i in range(PARITY_BITS // 64)]
-    apart = F.greatest(F.abs(F.col(f"{one}.size") - F.col(f"{other}.size")), sum(differing[1:], differing[0]))
-    return (100 + SIMILAR_PERCENT) * apart <= (100 - SIMILAR_PERCENT) * (F.col(f"{one}.size") + F.col(f"{other}.size"))
+def _screens(hashes: DataFrame) -> DataFrame:
+    """(node, halves, size, parity_0, ...) of every set, in plain columns without NULLs, which keeps the comparison of two sets short."""
+    plain = [F.coalesce(F.col("parities")[i], F.lit(0).cast("bigint")).alias(f"parity_{i}") for i in range(PARITY_BITS // 64)]
+    return hashes.select("node", "halves", F.coalesce(F.size("hashes"), F.lit(0)).alias("size"), *plain)
+
+
+def _may_be_similar() -> Column:
+    """False only if a set and its centre surely differ in too many shingles."""
+    differing = [F.bit_count(F.col(f"parity_{i}").bitwiseXOR(F.col(f"centre_parity_{i}"))) for i in range(PARITY_BITS // 64)]
+    most = (100 - SIMILAR_PERCENT) * (F.col("size") + F.col("centre_size"))
+    return ((100 + SIMILAR_PERCENT) * sum(differing[1:], differing[0]) <= most) & ((100 + SIMILAR_PERCENT) * F.abs(F.col("size") - F.col("centre_size")) <= most)
+
+
+def _first_shared() -> Column:
+    """The first of the buckets that a set and its centre have in common."""
+    return F.xxhash64(F.slice(F.sort_array(F.array_intersect("halves", "centre_halves")), 1, 2))
+
+
+def _close_pairs(members: DataFrame) -> DataFrame:
+    """The pairs (a, b), each once, of one ``chosen`` member of a bucket and another that may be linked and are in different groups.
+
+    Similar sets share many buckets.  Only the first of these returns the pair.
+    """
+    centres = members.filter("chosen").toDF(*(f"centre_{c}" for c in members.columns))
+    apart = (F.col("root") != F.col("centre_root")) & (~F.col("chosen") | (F.col("node") < F.col("centre_node")))
+    same_bucket = F.col("bucket") == F.col("centre_bucket")
+    pairs = members.join(centres, same_bucket & apart & _may_be_similar() & (_first_shared() == F.col("bucket")))
+    return pairs.select(F.col("node").alias("a"), F.col("centre_node").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -157,23 +181,18 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFr
     is left out.
     """
     members = checkpointed(_buckets(sets))
-    hashes = checkpointed(_full_sets(docs, members.select("node").distinct().join(sets.select("node", "text_key"), "node"), shingle_words))
-    screens = hashes.select("node", F.struct(F.size("hashes").alias("size"), "parities").alias("screen"))
-    links = checkpointed(_confirmed(members.filter("node <> lowest").select(F.col("lowest").alias("a"), F.col("node").alias("b")).distinct(), hashes))
+    hashes = checkpointed(_full_sets(docs, members.select("node").distinct().join(sets.select("node", "text_key", "halves"), "node"), shingle_words))
+    links = _confirmed(members.filter("node <> lowest").select(F.col("lowest").alias("a"), F.col("node").alias("b")).distinct(), hashes)
     groups = connected_groups(links)
     members = _in_mixed_buckets(members.drop("lowest"), groups)
     centres = FIRST_CENTRES
     while not members.isEmpty():
         # Nodes are hashes, so a low remainder picks members at random, and the same ones in every bucket.
         chosen = (F.col("in_bucket") <= LARGEST_PAIRED_BUCKET) | (F.pmod("node", F.lit(1 << 30)) * F.col("in_bucket") < centres << 30)
-        rooted = members.join(screens, "node")
-        few = rooted.filter(chosen).select("bucket", F.col("node").alias("centre"), F.col("root").alias("centre_root"), F.col("screen").alias("centre_screen"))
-        pairs = rooted.join(few, (rooted["bucket"] == few["bucket"]) & (F.col("root") != F.col("centre_root")) & _may_be_similar("screen", "centre_screen"))
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+        pairs = _close_pairs(members.withColumn("chosen", chosen).join(_screens(hashes), "node"))
         found = checkpointed(_confirmed(pairs, hashes))
         if not found.isEmpty():
-            links = links.union(found)
-            groups = connected_groups(links)
+            groups = connected_groups(groups.select(F.col("node").alias("a"), F.col("root").alias("b")).union(found))
         members = _in_mixed_buckets(members.filter(~chosen).drop("root"), groups)
         centres *= 256
     return groups
@@ -181,9 +200,9 @@ def similar_sets(docs: DataFrame, sets: DataFrame, shingle_words: int) -> DataFr
 
 def _in_mixed_buckets(members: DataFrame, groups: DataFrame) -> DataFrame:
     """The ``members``, with their root, of buckets that are not yet within one group."""
-    rooted = _with_root(members, groups)
-    mixed = rooted.groupBy("bucket").agg(F.min("root").alias("low"), F.max("root").alias("high")).filter("low < high")
-    return checkpointed(rooted.join(mixed.select("bucket"), "bucket", "left_semi"))
+    bucket = Window.partitionBy("bucket")
+    rooted = _with_root(members, groups).withColumns({"low": F.min("root").over(bucket), "high": F.max("root").over(bucket)})
+    return checkpointed(rooted.filter("low < high").drop("low", "high"))
 
 
 def _with_root(nodes: DataFrame, groups: DataFrame) -> DataFrame:

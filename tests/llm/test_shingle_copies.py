@@ -76,3 +76,29 @@ def test_a_crowd_just_below_the_limit_needs_few_whole_sets(spark, monkeypatch):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     assert {r.doc_id: tuple(r)[1:] for r in shingle_copy_groups(docs).collect()} == brute_force(rows)
     assert sum(compared) < 20 * len(rows)
+
+
+def test_a_pair_is_found_once_however_many_keys_it_shares(spark, monkeypatch):
+    """Copies that lie just below the limit are compared, but not again for every table key they have in common."""
+    rng = random.Random(7)
+    base = [f"w{n}" for n in range(150)]
+    texts = []
+    for n in range(120):
+        copy = list(base)
+        for place in rng.sample(range(150), rng.choice([5, 8, 9])):
+            copy[place] = f"x{n}-{place}"
+        texts.append(" ".join(copy))
+    rows = list(enumerate(texts))
+    found = []
+    close_pairs = shingle_copies._close_pairs
+
+    def kept(members):
+        pairs = close_pairs(members)
+        found.append([tuple(sorted(p)) for p in pairs.collect()])
+        return pairs
+
+    monkeypatch.setattr(shingle_copies, "_close_pairs", kept)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {r.doc_id: tuple(r)[1:] for r in shingle_copy_groups(docs).collect()} == brute_force(rows)
+    assert sum(map(len, found)) > 0
+    assert all(len(pairs) == len(set(pairs)) for pairs in found)
