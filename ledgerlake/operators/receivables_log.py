@@ -23,7 +23,8 @@ from ledgerlake.functions.columns import MONEY, MONEY_SUM, blank_to_null, first_
 from ledgerlake.functions.folds import exact_fold, last_by
 from ledgerlake.operators.identity import resolve_invoice_refs
 from ledgerlake.operators.payments import CENT, DEFAULT_DIVISION, ZERO, _status, with_credit_approval
-from ledgerlake.session import checkpointed
+from ledgerlake.session import written
+from ledgerlake.sources.requests import without_copies
 
 # Kind of change by method and route of the request.
 ROUTES = {
@@ -36,6 +37,11 @@ ROUTES = {
 CREATING = ("PAYMENT", "CREDIT_PAYMENT")
 
 _CARRIED = ["seq", "kind", "invoice_id", "payment_id", "client_id", "user_id", "division", "received_at"]
+# What the rules read besides.
+_READ = [
+    "amount", "method", "notes", "status", "in_division", "named_later", "total_amount", "amount_paid", "balance_amount",
+    "stored_amount", "stored_live", "stored_method", "stored_notes",
+]
 EVENT_SCHEMA = (
     "seq BIGINT, kind STRING, invoice_id BIGINT, payment_id BIGINT, client_id BIGINT, user_id BIGINT, division STRING, "
     "received_at TIMESTAMP_NTZ, accepted BOOLEAN, reason STRING, amount_before DECIMAL(15,2), amount DECIMAL(15,2), method STRING, "
@@ -128,7 +134,7 @@ def _applied(invoice: Receivable, row: dict[str, Any]) -> dict[str, Any]:
 def payment_changing_requests(requests: DataFrame) -> DataFrame:
     """The payment-changing requests, each once, with the fields their kinds read."""
     kind = F.coalesce(*(F.when((F.col("method") == m) & (F.col("route") == r), F.lit(k)) for (m, r), k in ROUTES.items()))
-    picked = requests.withColumn("kind", kind).where(F.col("kind").isNotNull()).dropDuplicates(["request_id"])
+    picked = without_copies(requests.withColumn("kind", kind).where(F.col("kind").isNotNull()))
     number = F.trim(json_text("body", "invoiceId")).try_cast("decimal(38,6)")
     return picked.select(
         "seq", "kind", "user_id", "user_division", "received_at",
@@ -161,7 +167,7 @@ def replay_payments(requests: DataFrame, invoices: DataFrame, payments: DataFram
     ``invoices`` may have the columns ``created_seq`` and ``deleted_seq``: an
     invoice then exists only for requests between the two, NULL meaning always.
     """
-    asked = checkpointed(payment_changing_requests(requests))
+    asked = written(payment_changing_requests(requests))
     if "created_seq" not in invoices.columns:
         invoices = invoices.withColumns({"created_seq": F.lit(None).cast("bigint"), "deleted_seq": F.lit(None).cast("bigint")})
         by_reference = resolve_invoice_refs(asked, invoices).select("reference", F.col("invoice_id").alias("referred"), F.lit(None).cast("bigint").alias("referred_later"), F.lit(None).cast("bigint").alias("gone"))
@@ -195,7 +201,7 @@ def replay_payments(requests: DataFrame, invoices: DataFrame, payments: DataFram
         "in_division": F.coalesce(F.col("invoice_division") == F.col("user_division"), F.lit(False)),
         "division": F.when(F.col("kind") == "PAYMENT", owner).when(F.col("kind") == "CREDIT_PAYMENT", F.col("user_division")),
     })
-    events = exact_fold(staged.where(F.col("invoice_id").isNotNull()), "invoice_id", "seq", _opened, _applied, EVENT_SCHEMA)
+    events = exact_fold(staged.where(F.col("invoice_id").isNotNull()).select(*_CARRIED, *_READ), "invoice_id", "seq", _opened, _applied, EVENT_SCHEMA)
     reason = F.when(changes & F.col("of_invoice").isNull(), F.lit("payment_not_found")).when(
         (F.col("kind") == "PAYMENT") & F.col("reference").isNull(), F.lit("missing_reference")
     ).otherwise(F.lit("invoice_not_found"))

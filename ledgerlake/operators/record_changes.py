@@ -90,32 +90,38 @@ def final_records(history: DataFrame) -> DataFrame:
 def next_table(name: str, stored: DataFrame, changes: DataFrame) -> DataFrame:
     """``stored`` after the changes of that table, nested lists included.  Needs ``received_at`` beside the change."""
     mine = changes.where(F.col("table_name") == name)
-    rows = mine.groupBy("id").agg(F.max_by("change", "seq").alias("_last"), F.max("received_at").alias("_at"))
-    parts = mine.select("id", "seq", F.explode("patch").alias("k", "v"))
-    plain = parts.where(~F.col("k").endswith("+")).groupBy("id", "k").agg(F.max_by(F.struct("v"), "seq").alias("last"))
-    columns = plain.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("k", "last.v"))).alias("_set"))
-    entry = F.get_json_object("v", "$.id").cast("bigint")
-    added = parts.where(F.col("k").endswith("+")).groupBy("id", "k", entry.alias("entry")).agg(F.max_by("v", "seq").alias("v"))
-    lists = added.groupBy("id", "k").agg(F.array_sort(F.collect_list(F.struct("entry", "v"))).alias("entries"))
-    nested = lists.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("k", "entries"))).alias("_added"))
-    news = rows.join(columns, "id", "left").join(nested, "id", "left").withColumnRenamed("id", "_id")
+    fields = [field for field in stored.schema.fields if field.name not in ("id", "updated_at")]
+    lists = [field.name for field in fields if isinstance(field.dataType, ArrayType)]
+
+    def last_set(column: str) -> Column:
+        sets_it = F.map_contains_key("patch", F.lit(column))
+        return F.max_by(F.struct(F.try_element_at("patch", F.lit(column)).alias("v")), F.when(sets_it, F.col("seq"))).alias(f"_new_{column}")
+
+    news = mine.groupBy(F.col("id").alias("_id")).agg(
+        F.max_by("change", "seq").alias("_last"), F.max("received_at").alias("_at"), *(last_set(field.name) for field in fields)
+    )
+    if lists:
+        parts = mine.select("id", "seq", F.explode(F.map_filter("patch", lambda k, _: k.endswith("+"))).alias("k", "v"))
+        entry = F.get_json_object("v", "$.id").cast("bigint")
+        added = parts.groupBy("id", "k", entry.alias("entry")).agg(F.max_by("v", "seq").alias("v"))
+        entries = {column: F.array_sort(F.collect_list(F.when(F.col("k") == f"{column}+", F.struct("entry", "v")))) for column in lists}
+        news = news.join(added.groupBy(F.col("id").alias("_id")).agg(*(value.alias(f"_added_{column}") for column, value in entries.items())), "_id", "left")
     both = stored.join(news, F.col("id") == F.col("_id"), "full").where(F.coalesce(F.col("_last") != "deleted", F.lit(True)))
 
     def value(field) -> Column:
-        kept, kind = F.col(field.name), field.dataType.simpleString()
         if field.name == "id":
             return F.coalesce("id", "_id")
         if field.name == "updated_at":
             return F.coalesce("_at", "updated_at")
-        text = F.try_element_at("_set", F.lit(field.name))
-        new = F.from_json(text, kind) if isinstance(field.dataType, ArrayType) else text.try_cast(field.dataType)
-        now = F.when(F.coalesce(F.map_contains_key("_set", F.lit(field.name)), F.lit(False)), new).otherwise(kept)
-        if isinstance(field.dataType, ArrayType):
-            entries = F.try_element_at("_added", F.lit(f"{field.name}+"))
+        text, kind = F.col(f"_new_{field.name}.v"), field.dataType.simpleString()
+        new = F.from_json(text, kind) if field.name in lists else text.try_cast(field.dataType)
+        now = F.when(F.col(f"_new_{field.name}").isNotNull(), new).otherwise(F.col(field.name))
+        if field.name in lists:
+            entries = F.col(f"_added_{field.name}")
             ids = F.transform(entries, lambda e: e["entry"])
             others = F.filter(F.coalesce(now, F.array().cast(kind)), lambda e: ~F.coalesce(F.array_contains(ids, e["id"]), F.lit(False)))
             fresh = F.transform(entries, lambda e: F.from_json(e["v"], field.dataType.elementType.simpleString()))
-            now = F.when(entries.isNotNull(), F.concat(others, fresh)).otherwise(now)
+            now = F.when(F.size(entries) > 0, F.concat(others, fresh)).otherwise(now)
         return now
 
     return both.select(*(value(field).alias(field.name) for field in stored.schema.fields))

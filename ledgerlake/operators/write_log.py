@@ -34,9 +34,11 @@ from ledgerlake.operators.receivables import DEFAULT_CREDIT_LIMIT
 from ledgerlake.operators.receivables_log import CREATING, replay_payments
 from ledgerlake.operators.record_changes import CHANGE_COLUMNS, change, no_patch, record_history
 from ledgerlake.operators.workflow import DELETE_ROUTES, body_shares, boq_status_changes, expense_intake, split_expense, stage_refusal
-from ledgerlake.session import checkpointed
-from ledgerlake.sources.requests import requests_for
+from ledgerlake.session import written
+from ledgerlake.sources.requests import requests_for, without_copies
 
+# What the steps read of a request.
+REQUEST_FIELDS = ["seq", "received_at", "user_id", "role", "user_division", "method", "route", "target_id", "body"]
 CHANGED_TABLES = ("invoices", "payments", "internal_expenses", "quotations", "boqs", "projects", "leads", "client_accounts")
 
 
@@ -64,9 +66,9 @@ def deletions(log: DataFrame, tables: dict[str, DataFrame], new_invoices: DataFr
 
 def before_deletion(log: DataFrame, deleted: DataFrame) -> DataFrame:
     """``log`` without requests whose target was deleted before they arrived."""
-    gone = deleted.select(F.col("entity").alias("_entity"), F.col("id").alias("_gone"), "deleted_seq")
-    aimed = (F.split("route", "/")[2] == F.col("_entity")) & (try_long(F.col("target_id")) == F.col("_gone"))
-    return log.join(gone, aimed, "left").where("deleted_seq IS NULL OR seq <= deleted_seq").drop("_entity", "_gone", "deleted_seq")
+    aimed = log.where("target_id IS NOT NULL").select("seq", F.split("route", "/")[2].alias("entity"), try_long(F.col("target_id")).alias("id"))
+    late = written(aimed.join(deleted, ["entity", "id"]).where("seq > deleted_seq").select("seq"))
+    return log.join(late, "seq", "left_anti")
 
 
 def boq_changes(log: DataFrame, boqs: DataFrame) -> DataFrame:
@@ -128,13 +130,13 @@ def lead_changes(log: DataFrame, leads: DataFrame, accounts: DataFrame) -> DataF
     )
     taken = accounts.where("email IS NOT NULL").select("email", F.lit(True).alias("taken")).distinct()
     rows = asked.select("seq", "kind", "user_id", "received_at", "body", try_long(F.col("target_id")).alias("target"))
-    rows = checkpointed(rows.join(known, F.col("target") == F.col("lead_id"), "left"))
+    rows = written(rows.join(known, F.col("target") == F.col("lead_id"), "left"))
     found = rows.where("lead_id IS NOT NULL").join(taken, "email", "left").select(
         "seq", "kind", "lead_id", "email", "stored_status", "followed_up", "taken", json_text("body", "status").alias("wanted"),
         F.coalesce(F.concat(F.lit("e"), "email"), F.concat(F.lit("l"), F.col("lead_id").cast("string"))).alias("contact"),
     )
     schema = "seq BIGINT, kind STRING, lead_id BIGINT, reason STRING, status STRING"
-    results = checkpointed(exact_fold(found, "contact", "seq", lambda row: Contact(bool(row["taken"])), _lead_step, schema))
+    results = written(exact_fold(found, "contact", "seq", lambda row: Contact(bool(row["taken"])), _lead_step, schema))
     done = results.where("reason IS NULL").select("seq", F.col("status").alias("status_after")).join(rows, "seq")
 
     supplied = first_present(json_text("body", "next_follow_up_date"))
@@ -238,7 +240,7 @@ def credit_book(invoices: DataFrame, accounts: DataFrame, balances: DataFrame, c
     limits = account_changes.where((F.col("table_name") == "client_accounts") & F.map_contains_key("patch", F.lit("credit_limit"))).select(
         "seq", F.col("id").alias("account_id"), F.col("patch")["credit_limit"].cast(MONEY).alias("credit_limit")
     )
-    return CreditBook(accounts, checkpointed(stored), checkpointed(moves), checkpointed(limits))
+    return CreditBook(accounts, written(stored), written(moves), written(limits))
 
 
 # Columns of a new invoice that are taken from the request as they are.
@@ -306,7 +308,7 @@ def quotation_changes(log: DataFrame, quotations: DataFrame, accounts: DataFrame
     client_users = users.where("role = 'CLIENT'").select(F.col("id").alias("x0"), F.lit(True).alias("is_user")).distinct()
     of_account = accounts.select(F.col("id").alias("x0"), F.col("user_id").alias("acct_user"))
     new = asked.where("kind = 'create'").join(client_users, "x0", "left").join(of_account, "x0", "left")
-    new = checkpointed(new.withColumns({"id": F.col("seq"), "x": F.when(F.col("is_user"), F.col("x0")).otherwise(F.coalesce("acct_user", "x0"))}))
+    new = written(new.withColumns({"id": F.col("seq"), "x": F.when(F.col("is_user"), F.col("x0")).otherwise(F.coalesce("acct_user", "x0"))}))
     ok = new.where("x IS NOT NULL")
     known = quotations.select("id", F.col("client_id").alias("x"), F.col("status").alias("stored_status"), F.col("total_amount").alias("stored_total"), F.lit(True).alias("stored"))
     known = known.unionByName(ok.select("id", "x"), allowMissingColumns=True)
@@ -318,7 +320,7 @@ def quotation_changes(log: DataFrame, quotations: DataFrame, accounts: DataFrame
     rows = ok.select(*fields).unionByName(changing.where("found").select(*fields, "stored_status", "stored_total", "stored"), allowMissingColumns=True)
     opened = lambda row: {"exists": bool(row["stored"]), "status": row["stored_status"], "total": row["stored_total"]}
     schema = "seq BIGINT, kind STRING, id BIGINT, reason STRING, status STRING, total DECIMAL(15,2)"
-    results = checkpointed(exact_fold(book.position(rows), "id", "seq", opened, _quotation_step, schema))
+    results = written(exact_fold(book.position(rows), "id", "seq", opened, _quotation_step, schema))
 
     done = results.where("reason IS NULL")
     created = done.select("seq", "status", "total").join(ok, "seq")
@@ -384,7 +386,7 @@ def expense_changes(log: DataFrame, expenses: DataFrame) -> DataFrame:
     )
     opened = lambda row: {"exists": bool(row["stored"]), "live": row["live"], "total": row["stored_total"], "type": row["stored_type"], "division": row["stored_division"], "approval": row["stored_approval"]}
     schema = "seq BIGINT, kind STRING, id BIGINT, reason STRING, approval STRING, total DECIMAL(15,2), type STRING, allocations ARRAY<STRUCT<division: STRING, percentage: DECIMAL(5,2), amount: DECIMAL(15,2)>>"
-    results = checkpointed(exact_fold(rows.where("id IS NOT NULL").join(stored, "id", "left"), "id", "seq", opened, _expense_step, schema))
+    results = written(exact_fold(rows.where("id IS NOT NULL").join(stored, "id", "left"), "id", "seq", opened, _expense_step, schema))
 
     done = results.where("reason IS NULL")
     values = {"approval_status": F.col("approval"), "total_amount": F.col("total"), "allocation_type": F.col("type"), "allocations": F.to_json("allocations")}
@@ -399,23 +401,26 @@ def expense_changes(log: DataFrame, expenses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class AppliedLog:
-    """All changes and refusals of a log, and its payment events, from which the ledger follows."""
+    """All changes and refusals of a log, its payment events, from which the ledger follows, and its requests, each once."""
 
     changes: DataFrame
     refusals: DataFrame
     payment_events: DataFrame
+    requests: DataFrame
 
 
 def apply_log(log: DataFrame, tables: dict[str, DataFrame], users: DataFrame) -> AppliedLog:
     """Every write request applied in order of arrival; ``tables`` holds :data:`CHANGED_TABLES` as they are before."""
     invoices, accounts = tables["invoices"], tables["client_accounts"]
-    valid, all_new = valid_invoices(log, accounts, users)
-    new = checkpointed(with_invoice_numbers(valid, invoices))
-    deleted = checkpointed(deletions(log, tables, new))
-    whole_log, log = log, before_deletion(log, deleted)
+    # Copies meet before they are sorted; afterwards each step reads only its own routes, which lie together.
+    whole_log = written(without_copies(log.repartition("request_id")).select(*REQUEST_FIELDS).sortWithinPartitions("route"))
+    valid, all_new = valid_invoices(whole_log, accounts, users)
+    new = written(with_invoice_numbers(written(valid), invoices))
+    deleted = written(deletions(whole_log, tables, new))
+    log = before_deletion(whole_log, deleted)
 
-    of_leads = checkpointed(lead_changes(log, tables["leads"], accounts))
-    of_credit = checkpointed(credit_request_changes(log, accounts, of_leads.where("change = 'created'").select("id")))
+    of_leads = written(lead_changes(log, tables["leads"], accounts))
+    of_credit = written(credit_request_changes(log, accounts, of_leads.where("change = 'created'").select("id")))
 
     ends = deleted.where("entity = 'invoices'").select("id", "deleted_seq")
     fields = ["id", "invoice_number", "client_id", "division", "total_amount", "amount_paid", "balance_amount"]
@@ -423,22 +428,23 @@ def apply_log(log: DataFrame, tables: dict[str, DataFrame], users: DataFrame) ->
         F.col("seq").alias("id"), "invoice_number", F.col("client_user_id").alias("client_id"), "division", "total_amount", F.lit(0).cast(MONEY).alias("amount_paid"), "balance_amount", F.col("seq").alias("created_seq")
     )
     all_invoices = invoices.select(*fields, _never().alias("created_seq")).unionByName(made).join(ends, "id", "left")
-    events = checkpointed(replay_payments(log, all_invoices, tables["payments"]))
+    events = written(replay_payments(log, all_invoices, tables["payments"]))
     settled, *paid = _payment_changes(events)
 
     removed = deleted.select(F.col("deleted_seq").alias("seq"), F.col("entity").alias("table_name"), "id", F.lit("deleted").alias("change"), no_patch().alias("patch"))
     owned = tables["payments"].select("id", "invoice_id").unionByName(events.where(F.col("accepted") & F.col("kind").isin(*CREATING)).select(F.col("payment_id").alias("id"), "invoice_id"))
     with_invoice = owned.join(ends.withColumnRenamed("id", "invoice_id"), "invoice_id").withColumnRenamed("deleted_seq", "seq")
-    balances = _union([_new_invoice(new), settled, removed.where("table_name = 'invoices'")])
+    opened = change(new, "invoices", "seq", "created", {"status": F.col("status"), "balance_amount": F.col("balance_amount")})
+    later = [settled, removed.where("table_name = 'invoices'")]
 
-    book = credit_book(invoices, accounts, balances, all_invoices.select("id", "client_id"), of_leads.unionByName(of_credit))
+    book = credit_book(invoices, accounts, _union([opened, *later]), all_invoices.select("id", "client_id"), of_leads.unionByName(of_credit))
     gated = book.position(new.select("seq", "x", "total_amount", "asked_approval"))
     held = F.col("owed") + F.col("total_amount") > F.col("credit_limit")
     first = gated.select("seq", F.when(held, F.lit("pending")).otherwise(F.coalesce("asked_approval", F.lit("approved"))).alias("approval"))
     credited = events.where("accepted AND kind = 'CREDIT_PAYMENT'").select("seq", F.col("client_id").alias("k"), F.col("client_id").alias("account_id"))
     judged = credited.join(book.owed(credited.where("k IS NOT NULL"), "total", after=True), "seq", "left").join(book.limit(credited), "seq", "left")
     again = judged.select("seq", F.when(F.col("owed") > F.col("credit_limit"), F.lit("pending")).otherwise(F.lit("approved")).alias("approval"))
-    decided = balances.join(first.unionByName(again), "seq", "left").withColumn(
+    decided = _union([_new_invoice(new), *later]).join(first.unionByName(again), "seq", "left").withColumn(
         "patch", F.when(F.col("approval").isNull(), F.col("patch")).otherwise(F.map_concat("patch", F.create_map(F.lit("approval_status"), F.col("approval"))))
     )
 
@@ -448,7 +454,7 @@ def apply_log(log: DataFrame, tables: dict[str, DataFrame], users: DataFrame) ->
     )
     there = F.coalesce(F.col("known") & F.coalesce(F.col("seq") > F.col("created_seq"), F.lit(True)) & F.coalesce(F.col("seq") < F.col("deleted_seq"), F.lit(True)), F.lit(False))
     unreadable = decisions.where("decision IS NULL OR entity_type IS NULL OR entity_type NOT IN ('INVOICE', 'QUOTATION', 'EXPENSE')")
-    everything = checkpointed(_union([
+    everything = written(_union([
         decided, *paid, removed.where("table_name <> 'invoices'"), change(with_invoice, "payments", "id", "deleted"),
         change(asked.where(there), "invoices", "entity_id", "updated", {"approval_status": F.col("decision")}), _refused(asked.where(~there), F.lit("invoice_not_found")),
         of_leads, of_credit, boq_changes(log, tables["boqs"]), project_changes(log, tables["projects"]),
@@ -458,4 +464,4 @@ def apply_log(log: DataFrame, tables: dict[str, DataFrame], users: DataFrame) ->
     # What is left names a row that never existed or was deleted before.
     silent = whole_log.where("route <> '/api/activities'").select("seq").distinct().join(everything, "seq", "left_anti")
     refused = everything.where("change = 'refused'").select("seq", F.col("patch")["reason"].alias("reason")).unionByName(silent.withColumn("reason", F.lit("target_not_found")))
-    return AppliedLog(everything.where("change <> 'refused'"), refused, events)
+    return AppliedLog(everything.where("change <> 'refused'"), refused, events, whole_log)

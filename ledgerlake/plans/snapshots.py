@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledgerlake.operators.receivables_log import both_legs, payment_ledger
 from ledgerlake.operators.record_changes import final_records, next_table, record_history as with_values
 from ledgerlake.operators.write_log import CHANGED_TABLES, apply_log
-from ledgerlake.session import checkpoint_dir, checkpointed
+from ledgerlake.session import checkpoint_dir, written
 from ledgerlake.sources.snapshots import latest_snapshot, publish_snapshot
 from ledgerlake.sources.tables import Tables
 
@@ -64,21 +64,21 @@ def advance_tables(log: DataFrame, tables: dict[str, DataFrame], users: DataFram
         tables = {name: last.table(name) for name in CHANGED_TABLES}
         log = log.where(F.col("seq") > last.upto)
     applied = apply_log(log, tables, users)
-    arrivals = log.select("seq", "received_at", "user_id", "method", "route").dropDuplicates(["seq"])
-    valued = checkpointed(with_values(applied.changes, tables).join(arrivals, "seq"))
-    records, history = checkpointed(final_records(valued)), _dated(valued)
+    arrivals = applied.requests.select("seq", "received_at", "user_id", "method", "route").dropDuplicates(["seq"])
+    valued = written(with_values(applied.changes, tables).join(arrivals, "seq"), by="table_name")
+    records, history = written(final_records(valued)), _dated(valued)
     upto = log.agg(F.max("seq")).first()[0]
     if upto is None:
         return Advance(records, history)
     changed = F.struct("old.status", "old.approval_status") != F.struct("new.status", "new.approval_status")
-    written = {name: next_table(name, tables[name], valued) for name in CHANGED_TABLES} | {
+    results = {name: next_table(name, tables[name], valued) for name in CHANGED_TABLES} | {
         "history": history,
         "ledger": payment_ledger(applied.payment_events).unionByName(_expense_ledger(valued)),
         "audit": valued.where((F.col("change") == "updated") & changed).select("seq", "user_id", "table_name", "id", F.to_json("old").alias("old_value"), F.to_json("new").alias("new_value"), "received_at"),
         "activity": valued.select("seq", "user_id", F.concat_ws(" ", "method", "route").alias("action"), "table_name", "id", "change", "received_at"),
         "refused_requests": applied.refusals.join(arrivals, "seq"),
     }
-    done = publish_snapshot(spark, store, written, upto)
+    done = publish_snapshot(spark, store, results, upto)
     return Advance(records, done.table("history"))
 
 
